@@ -75,6 +75,8 @@ def measures(families: dict) -> list:
     (payment hours), ``cp`` (payment counts), ``w`` (withdrawal days), ``ad`` (ad
     days), ``cur`` (currency days, counted in minutes).
     """
+    families = {name: (tuple(dict.fromkeys(h)) if isinstance(h, (tuple, list)) else h)
+                for name, h in families.items()}
     k = F.col("kind")
     day, hour, minute = F.col("age_day"), F.col("age_hour"), F.col("age_min")
     out = []

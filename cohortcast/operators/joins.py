@@ -29,16 +29,19 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def join_split_hot(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None,
-                   share: float = HOT_SHARE) -> DataFrame:
-    """Inner join of ``facts`` with ``dim`` (unique on ``key``), hot keys joined by broadcast.
+                   share: float = HOT_SHARE, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``facts`` with ``dim`` (unique on ``key``), hot keys joined by broadcast.
 
     ``hot`` may be given to skip detection (e.g. when several joins share one fact table).
     """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins keep every fact row on one side")
     if hot is None:
         hot = hot_keys(facts, key, share)
     if not hot:
-        return facts.join(dim, key)
+        return facts.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key)
-    cold_part = facts.where(~is_hot).join(dim.where(~is_hot), key)
+    cold = F.col(key).isNull() | ~is_hot
+    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = facts.where(cold).join(dim.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
