@@ -76,27 +76,18 @@ def _stats_sql(p: int) -> list:
     return exprs
 
 
-def _sql_double(v: float) -> str:
-    return f"CAST({float(v)!r} AS DOUBLE)" if np.isfinite(v) else "CAST(NULL AS DOUBLE)"
-
-
-def _state_sql(points: dict, params: dict) -> dict:
-    """Per-model state as literal SQL maps keyed by model id."""
-    def lookup(pairs):
-        return "element_at(map(" + ", ".join(f"{int(k)}, {v}" for k, v in pairs) + "), model)"
-    return {
-        "b0": lookup((m, _sql_double(t[0])) for m, (t, _) in points.items()),
-        "beta": lookup((m, "array(" + ", ".join(_sql_double(v) for v in t[1:]) + ")") for m, (t, _) in points.items()),
-        "sigma": lookup((m, _sql_double(sg)) for m, (_, sg) in points.items()),
-        "eps": lookup((m, _sql_double(max(params[m][1], EPS_MIN))) for m in points),
-    }
-
-
-def _residual_frame(data: DataFrame, state: dict, p: int) -> DataFrame:
-    ids = ", ".join(str(int(k)) for k in state["models"])
-    j = data.where(f"model IN ({ids})").selectExpr(
-        "model", "x", "y", "w", f"{state['b0']} AS b0", f"{state['beta']} AS beta", f"{state['sigma']} AS sigma",
-        f"{state['eps']} AS eps")
+_STATE = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("b0", T.DoubleType()),
+                       T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("sigma", T.DoubleType()),
+                       T.StructField("eps", T.DoubleType())])
+
+
+def _residual_frame(data: DataFrame, state: DataFrame, p: int) -> DataFrame:
+    """Rows of the active models with residual, scaled residual, inlier flag and loss.
+
+    The per-model state is a small table joined by broadcast, so the plan (and
+    its generated code) is the same on every pass; only the state rows change.
+    """
+    j = data.join(F.broadcast(state), "model")
     j = j.selectExpr("*", "y - aggregate(zip_with(x, beta, (a, b) -> a * b), b0, (acc, v) -> acc + v) AS _r")
     j = j.selectExpr("*", "_r / sigma AS _z")
     return j.selectExpr("*", "abs(_z) <= eps AS _in",
@@ -104,7 +95,7 @@ def _residual_frame(data: DataFrame, state: dict, p: int) -> DataFrame:
                         "ELSE 2.0D * eps * abs(_z) - eps * eps END AS _loss")
 
 
-def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 60,
+def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 40,
               tol: float = 1e-10, min_rows: int = 1) -> dict:
     """Fit one Huber model per ``model`` id.
 
@@ -124,8 +115,9 @@ def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_it
 
 def _pass(spark, data, p, points, params):
     """Statistics of every model at its current point, in one aggregation job."""
-    state = _state_sql(points, params)
-    state["models"] = list(points)
+    rows = [(int(m), float(t[0]), [float(v) for v in t[1:]], float(sg), float(max(params[m][1], EPS_MIN)))
+            for m, (t, sg) in points.items()]
+    state = spark.createDataFrame(rows, _STATE)
     stats = _residual_frame(data, state, p).groupBy("model").agg(*[F.expr(e) for e in _stats_sql(p)])
     return {r["model"]: r for r in stats.collect()}
 

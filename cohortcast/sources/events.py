@@ -56,3 +56,65 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 def read_clean_events(spark, path: str) -> DataFrame:
     """Read the clean table back with the declared column order."""
     return spark.read.schema(GAME_EVENTS).parquet(path).select(*COLUMNS)
+
+
+def append_new_events(spark, batch: DataFrame, table_path: str) -> None:
+    """Append the batch's events whose uuid the table does not hold yet.
+
+    A repeated delivery has the same event name and date as the original, so
+    only the table partitions the batch touches are read (their list is bounded
+    by event types x dates in the batch).  Replaying a batch adds nothing twice.
+    """
+    import os
+
+    from .files import exists
+    batch = batch.persist()
+    try:
+        parts = [(r[0], r[1]) for r in batch.select(*PARTITION_COLUMNS).distinct().collect()]
+        paths = [os.path.join(table_path, f"event_name={n}", f"event_date={d}") for n, d in parts]
+        paths = [p for p in paths if exists(spark, p)]
+        new = batch
+        if paths:
+            known = (spark.read.option("basePath", table_path).schema(GAME_EVENTS).parquet(*paths)
+                     .select("event_uuid", *PARTITION_COLUMNS))
+            new = batch.join(known, ["event_uuid", *PARTITION_COLUMNS], "left_anti")
+        if parts:
+            new.select(*COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
+    finally:
+        batch.unpersist()
+
+
+def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: str, mark_path: str,
+                      batch_days: int = 1) -> int:
+    """Upsert raw rows into the clean table in received-time batches, resuming from the recorded mark.
+
+    Batches run in received-time order, so an event already in the table holds
+    its earliest copy and later copies are dropped.  After each batch the
+    batch's upper bound is recorded; a restart resumes from it, and a batch
+    interrupted before its mark is written is redone without duplicates.
+    Returns the number of batches processed.
+    """
+    import datetime as dt
+
+    from .files import read_text, write_text
+    bounds = raw.agg(F.min("received_time").alias("lo"), F.max("received_time").alias("hi")).first()
+    if bounds["lo"] is None:
+        return 0
+    mark = read_text(spark, mark_path)
+    start = dt.datetime.fromisoformat(mark.strip()) if mark else dt.datetime.combine(bounds["lo"].date(), dt.time())
+    step = dt.timedelta(days=batch_days)
+    done = 0
+    while start <= bounds["hi"]:
+        end = start + step
+        batch = raw.where((F.col("received_time") >= F.lit(start).cast("timestamp_ntz"))
+                          & (F.col("received_time") < F.lit(end).cast("timestamp_ntz")))
+        batch = batch.persist()
+        clean, quarantine = clean_events(batch)
+        append_new_events(spark, clean, table_path)
+        if not quarantine.isEmpty():
+            write_quarantine(quarantine, quarantine_path)
+        batch.unpersist()
+        write_text(spark, mark_path, end.isoformat())
+        start = end
+        done += 1
+    return done
