@@ -147,13 +147,14 @@ def _derivatives(s, theta, sigma, alpha, eps, p):
 
 
 def _damped_step(grad, hess, lam):
-    """Levenberg-Marquardt step: (H + lam * diag(H)) d = -g, falling back to least squares."""
+    """Levenberg-Marquardt step: (H + lam * diag(H)) d = -g, solved for the minimum-norm d.
+
+    Directions the data cannot identify (a constant feature beside the
+    intercept, a feature that is always 0) get no step instead of a huge one.
+    """
     diag = np.maximum(np.abs(np.diag(hess)), 1e-12 * max(1.0, float(np.abs(np.diag(hess)).max())))
     m = hess + lam * np.diag(diag)
-    try:
-        return -np.linalg.solve(m, grad)
-    except np.linalg.LinAlgError:
-        return -np.linalg.lstsq(m, grad, rcond=None)[0]
+    return -np.linalg.lstsq(m, grad, rcond=1e-12)[0]
 
 
 def _fit(spark, data, p, params, max_iter, tol, min_rows):
