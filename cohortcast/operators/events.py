@@ -1,10 +1,10 @@
 """Event scans: one event type at a time, repeated deliveries collapsed, needed properties only.
 
-A repeated delivery shares its ``event_uuid`` with the original and agrees with it
-on every column but ``received_time``; projecting the needed columns (without
-``received_time``) and taking distinct rows therefore keeps one row per event.
-That is a hash aggregation on the projected columns with map-side combining,
-spread over the cluster by the uuid hash, so a hot account does not skew it.
+Rows sharing an ``event_uuid`` are one event; the copy received first is kept
+(ties broken by the projected columns, nulls first, so the choice is
+deterministic even when copies disagree).  The reduction is an aggregation by
+uuid over only the needed columns, combined map-side and spread by the uuid
+hash, so a very active account does not skew it.
 """
 
 from __future__ import annotations
@@ -15,20 +15,28 @@ from pyspark.sql import functions as F
 from ..functions.numeric import parse_decimal
 
 
+def earliest_copies(rows: DataFrame, columns) -> DataFrame:
+    """One row per event_uuid with ``columns``: the earliest received copy, ties by the columns (nulls first)."""
+    rest = [c for c in columns if c != "event_uuid"]
+    best = rows.groupBy("event_uuid").agg(F.min(F.struct("received_time", *rest)).alias("_r"))
+    return best.select("event_uuid", *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
 def event_scan(events: DataFrame, name: str | tuple, columns) -> DataFrame:
-    """Rows of one (or several) event types with a date partition, projected and de-duplicated."""
+    """Rows of one (or several) event types with a date partition, projected, one per event."""
     names = (name,) if isinstance(name, str) else tuple(name)
     cond = F.col("event_date").isNotNull() & (
         (F.col("event_name") == names[0]) if len(names) == 1 else F.col("event_name").isin(*names))
-    return events.where(cond).select(*columns).distinct()
+    return earliest_copies(events.where(cond), columns)
 
 
 def valid_payment_rows(events: DataFrame) -> DataFrame:
     """Valid, non-test payments: ``order_pay`` with ``is_true`` null or true; amount parsed."""
     pays = events.where((F.col("event_name") == "order_pay") & F.col("event_date").isNotNull()
                         & F.coalesce(F.col("is_true"), F.lit(True)))
-    return pays.select("event_uuid", "account_id", "event_time", "event_date",
-                       parse_decimal(F.col("net_amount")).alias("amount")).distinct()
+    one = earliest_copies(pays, ["event_uuid", "account_id", "event_time", "event_date", "net_amount"])
+    return one.select("event_uuid", "account_id", "event_time", "event_date",
+                      parse_decimal(F.col("net_amount")).alias("amount"))
 
 
 def withdrawal_pairs(events: DataFrame) -> DataFrame:

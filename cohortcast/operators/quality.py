@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, elapsed_micros
 from ..functions.numeric import parse_decimal
+from .events import earliest_copies
 from .joins import join_split_hot
 
 
@@ -17,8 +18,8 @@ def account_activity_summary(events: DataFrame, names=config.EVENT_NAMES) -> Dat
     Aggregating by account combines map-side, so a very active account costs one
     partial row per task.
     """
-    ev = events.where(F.col("event_date").isNotNull()) \
-        .select("event_uuid", "account_id", "event_name", "event_time").distinct()
+    ev = earliest_copies(events.where(F.col("event_date").isNotNull()),
+                         ["event_uuid", "account_id", "event_name", "event_time"])
     return ev.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("events"),
         *[F.count_if(F.col("event_name") == n).alias(n) for n in names],

@@ -13,7 +13,7 @@ from ..operators.events import valid_payment_rows, withdrawal_pairs
 from ..sources.events import clean_events
 from ..sources.feeds import ingest_media_cost
 from ..sources.tables import read_table
-from .features import events, main_accounts
+from .features import _AD, _BASE_CTES, _P, _W, _earliest, events, main_accounts
 
 ROLLUP_FAMILIES = {"p": (7,) + co.ROLLUP_NET, "w": (7,) + co.ROLLUP_NET, "ad": (7,) + co.ROLLUP_NET}
 
@@ -130,7 +130,6 @@ def event_quality_audit(spark, data_dir):
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
-from .features import _AD, _BASE_CTES, _P, _W
 
 COST_CTE = """cost AS (
   SELECT CAST(strptime(CAST(stat_date AS VARCHAR), '%Y%m%d') AS DATE) AS cohort_date, media_source, campaign_id,
@@ -256,8 +255,9 @@ SELECT CAST(row_number() OVER (ORDER BY pf.p28 DESC, a.account_id) AS INTEGER) A
 FROM acc a JOIN pf USING (account_id)
 ORDER BY pf.p28 DESC, a.account_id LIMIT 100"""
 
-ACCOUNT_ACTIVITY_SUMMARY_SQL = """WITH e AS (
-  SELECT DISTINCT event_uuid, account_id, event_name, event_time FROM game_events WHERE event_date IS NOT NULL
+ACCOUNT_ACTIVITY_SUMMARY_SQL = f"""WITH e AS (
+  {_earliest(["account_id", "event_name", "event_time"], "event_uuid, account_id, event_name, event_time",
+             "event_date IS NOT NULL")}
 )
 SELECT account_id, count(*) AS events, """ + ", ".join(
     f"count(CASE WHEN event_name = '{n}' THEN 1 END) AS {n}" for n in config.EVENT_NAMES) + """,

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import config
 from ..session import checkpoint_dir
 from ..sources.events import clean_events, merge_late_events, read_clean_events, write_clean_events, write_quarantine
 from ..sources.tables import read_table
@@ -44,3 +45,21 @@ def merged_game_events(spark: SparkSession, data_dir: str, work_dir: str | None
     merge_late_events(spark, read_table(spark, data_dir, "game_events"), table, os.path.join(work_dir, "quarantine"),
                       os.path.join(work_dir, "mark.txt"), batch_days)
     return read_clean_events(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+_VALID = ("event_date IS NOT NULL AND event_name IN (" + ", ".join(f"'{n}'" for n in config.EVENT_NAMES) + ")")
+
+INGEST_GAME_EVENTS_SQL = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_uuid ORDER BY received_time, account_id NULLS FIRST, event_name NULLS FIRST, event_time NULLS FIRST, event_date NULLS FIRST, os NULLS FIRST, pay_enter_name NULLS FIRST, payment_type NULLS FIRST, net_amount NULLS FIRST, is_true NULLS FIRST, withdraw_id NULLS FIRST, amount NULLS FIRST, withdraw_fee NULLS FIRST, game_id NULLS FIRST, coin_change NULLS FIRST, bonus_change NULLS FIRST, money_change NULLS FIRST, revenue NULLS FIRST) AS rn
+  FROM game_events WHERE {_VALID}
+) WHERE rn = 1"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH e AS ({INGEST_GAME_EVENTS_SQL}),
+l AS (SELECT event_date, epoch_us(received_time) - epoch_us(event_time) AS lag FROM e)
+SELECT event_date, CASE WHEN lag < 3600000000 THEN 'under_1h' WHEN lag < 86400000000 THEN '1h_1d'
+                        WHEN lag < 604800000000 THEN '1d_7d' ELSE 'over_7d' END AS band, count(*) AS events
+FROM l GROUP BY ALL"""

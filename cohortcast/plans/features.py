@@ -101,6 +101,13 @@ def net_increment_7_28(spark, data_dir):
 _AMOUNT = ("CASE WHEN regexp_full_match(trim(net_amount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
            "THEN CAST(trim(net_amount) AS DOUBLE) END")
 
+def _earliest(cols, select, where):
+    """SQL for the earliest received copy per event_uuid, ties by ``cols`` (nulls first)."""
+    order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return (f"SELECT {select} FROM (SELECT *, row_number() OVER (PARTITION BY event_uuid ORDER BY received_time, "
+            f"{order}) AS _rn FROM game_events WHERE {where}) WHERE _rn = 1")
+
+
 _BASE_CTES = f"""acc AS (
   SELECT account_id, register_time, CAST(register_time + INTERVAL 8 HOUR AS DATE) AS cohort_date,
          media_source, campaign_id
@@ -109,17 +116,19 @@ _BASE_CTES = f"""acc AS (
     AND CAST(register_time + INTERVAL 8 HOUR AS DATE) BETWEEN DATE '{config.COHORT_START}' AND DATE '{config.COHORT_END}'
 ),
 pay AS (
-  SELECT DISTINCT event_uuid, account_id, event_time, event_date, {_AMOUNT} AS amount
-  FROM game_events
-  WHERE event_name = 'order_pay' AND event_date IS NOT NULL AND coalesce(is_true, true)
+  {_earliest(["account_id", "event_time", "event_date", "net_amount"],
+             f"event_uuid, account_id, event_time, event_date, {_AMOUNT} AS amount",
+             "event_name = 'order_pay' AND event_date IS NOT NULL AND coalesce(is_true, true)")}
 ),
 apps AS (
-  SELECT DISTINCT event_uuid, account_id, withdraw_id, event_time, amount, withdraw_fee
-  FROM game_events WHERE event_name = 'withdraw_apply' AND event_date IS NOT NULL
+  {_earliest(["account_id", "withdraw_id", "event_time", "amount", "withdraw_fee"],
+             "event_uuid, account_id, withdraw_id, event_time, amount, withdraw_fee",
+             "event_name = 'withdraw_apply' AND event_date IS NOT NULL")}
 ),
 wins AS (
-  SELECT DISTINCT event_uuid, account_id, withdraw_id, event_time, amount, withdraw_fee
-  FROM game_events WHERE event_name = 'withdraw_success' AND event_date IS NOT NULL
+  {_earliest(["account_id", "withdraw_id", "event_time", "amount", "withdraw_fee"],
+             "event_uuid, account_id, withdraw_id, event_time, amount, withdraw_fee",
+             "event_name = 'withdraw_success' AND event_date IS NOT NULL")}
 ),
 pairs AS (
   SELECT a.event_uuid AS apply_uuid, s.event_uuid AS success_uuid, a.account_id, a.withdraw_id,
@@ -129,8 +138,8 @@ pairs AS (
   FROM apps a LEFT JOIN wins s ON a.withdraw_id = s.withdraw_id
 ),
 ads AS (
-  SELECT DISTINCT event_uuid, account_id, event_time, revenue
-  FROM game_events WHERE event_name = 'ad_done' AND event_date IS NOT NULL
+  {_earliest(["account_id", "event_time", "revenue"], "event_uuid, account_id, event_time, revenue",
+             "event_name = 'ad_done' AND event_date IS NOT NULL")}
 )"""
 
 
@@ -217,8 +226,9 @@ FROM n"""
 
 DISTINCT_GAMES_PLAYED_SQL = f"""WITH {_BASE_CTES},
 g AS (
-  SELECT DISTINCT event_uuid, account_id, event_time, game_id FROM game_events
-  WHERE event_name = 'game_start' AND event_date IS NOT NULL AND game_id IS NOT NULL
+  SELECT * FROM ({_earliest(["account_id", "event_time", "game_id"], "event_uuid, account_id, event_time, game_id",
+                            "event_name = 'game_start' AND event_date IS NOT NULL")})
+  WHERE game_id IS NOT NULL
 )
 SELECT a.account_id, """ + ", ".join(
     f"count(DISTINCT CASE WHEN g.event_time < a.register_time + INTERVAL {k + 1} DAY THEN g.game_id END) AS games_played_d{k}"
@@ -230,8 +240,9 @@ GROUP BY a.account_id"""
 
 CURRENCY_STATUS_SQL = f"""WITH {_BASE_CTES},
 c AS (
-  SELECT DISTINCT event_uuid, account_id, event_time, coin_change, bonus_change, money_change FROM game_events
-  WHERE event_name = 'currency_change' AND event_date IS NOT NULL
+  {_earliest(["account_id", "event_time", "coin_change", "bonus_change", "money_change"],
+             "event_uuid, account_id, event_time, coin_change, bonus_change, money_change",
+             "event_name = 'currency_change' AND event_date IS NOT NULL")}
 )
 SELECT a.account_id, """ + ", ".join(
     f"coalesce(sum(CASE WHEN c.event_time < a.register_time + INTERVAL {k * 1440 + 1} MINUTE THEN coalesce(c.{col}_change, 0) END), 0)"

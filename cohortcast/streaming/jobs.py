@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.events import valid_payment_rows
+from ..operators.events import event_scan, valid_payment_rows
 from ..sources.events import append_new_events, clean_events, write_quarantine
 from ..sources.files import exists
 
@@ -69,9 +69,9 @@ def hourly_ad_revenue_stream(spark: SparkSession, stream: DataFrame, ledger_path
                              checkpoint_path: str, available_now: bool = True):
     """Hourly ad revenue by event time, late events included, recounted per touched day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ads = batch.where((F.col("event_name") == "ad_done") & F.col("event_date").isNotNull()).select(
+        ads = event_scan(batch, "ad_done", ["event_uuid", "event_time", "account_id", "revenue"]).select(
             "event_uuid", F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour_start"),
-            "account_id", "revenue").distinct().withColumn("hour_day", F.to_date("hour_start"))
+            "account_id", "revenue").withColumn("hour_day", F.to_date("hour_start"))
         ads = ads.persist()
         _append_new_keys(spark, ads, ledger_path, ("event_uuid", "hour_day"), "hour_day")
         touched = ads.select("hour_day").distinct()
