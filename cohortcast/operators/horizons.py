@@ -94,6 +94,11 @@ def measures(families: dict) -> list:
         out.append(_sum_if(cond).alias(f"w{h}"))
     for h in families.get("ad", ()):
         out.append(_sum_if((k == AD) & (day <= h)).alias(f"ad{h}"))
+    for h in families.get("net", ()):
+        wd_ok = (k == WD) if cap is None else (k == WD) & (day <= cap - 1)
+        signed = (F.when((k == PAY) | (k == AD), F.coalesce(F.col("v1"), F.lit(0.0)))
+                  .when(wd_ok, -F.coalesce(F.col("v1"), F.lit(0.0))).otherwise(F.lit(0.0)))
+        out.append(F.sum(F.when(day <= h, signed)).alias(f"net{h}"))
     for h in families.get("cur", ()):
         cond = (k == CUR) & (minute <= h * 1440)
         out += [_sum_if(cond, F.col("v1")).alias(f"coin_status_d{h}"),
@@ -104,28 +109,33 @@ def measures(families: dict) -> list:
 
 def _kinds(families):
     kinds = set()
-    if {"p", "ph", "cp"} & families.keys():
+    if {"p", "ph", "cp", "net"} & families.keys():
         kinds.add(PAY)
-    if "w" in families:
+    if {"w", "net"} & families.keys():
         kinds.add(WD)
-    if "ad" in families:
+    if {"ad", "net"} & families.keys():
         kinds.add(AD)
     if "cur" in families:
         kinds.add(CUR)
     return kinds
 
 
-def user_features(cohorts: DataFrame, events: DataFrame, families: dict, hot: list | None = None) -> DataFrame:
-    """One row per account of ``cohorts`` with the requested feature families (0 without events)."""
+def user_features(cohorts: DataFrame, events: DataFrame, families: dict, hot: list | None = None,
+                  extra=()) -> DataFrame:
+    """One row per account of ``cohorts`` with the requested feature families (0 without events).
+
+    Family ``net`` sums payments and ad revenue minus capped withdrawals in one
+    signed sum per horizon.  ``extra`` names columns of ``cohorts`` to carry along.
+    """
     if hot is None:
         hot = event_hot_accounts(events)
     facts = aged(ledger(events, _kinds(families)), cohorts, hot=hot)
     exprs = measures(families)
     agg = facts.groupBy("account_id").agg(*exprs)
     names = [c for c in agg.columns if c != "account_id"]
-    base = cohorts.select("account_id", "cohort_date")
+    base = cohorts.select("account_id", "cohort_date", *extra)
     joined = base.join(agg, "account_id", "left")
-    return joined.select("account_id", "cohort_date", *[
+    return joined.select("account_id", "cohort_date", *[c for c in extra if c in joined.columns], *[
         F.coalesce(F.col(n), F.lit(0).cast("long" if n.startswith("cp") else "double")).alias(n) for n in names])
 
 

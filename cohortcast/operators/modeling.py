@@ -1,9 +1,10 @@
 """Model inputs and scoring: training rows per horizon pair, date folds, scaling, banks.
 
-Scoring applies stored linear models by name: each row carries its feature
-values in a small name->value map and a model's coefficients are matched to it
-by feature name, so a bank may list its features in any order.  Model banks
-hold one row per model (a few hundred at most), so they are broadcast.
+Scoring applies stored linear models by feature name: each model's
+coefficients are first laid out as one column per known feature (on the bank,
+one row per model), so a bank may list its features in any order and scoring
+is plain column arithmetic.  Model banks hold one row per model (a few hundred
+at most), so they are broadcast.
 """
 
 from __future__ import annotations
@@ -20,14 +21,25 @@ from ..functions.numeric import safe_div
 BASE = config.BASE_FEATURES
 
 
-def value_map(names) -> Column:
-    return F.create_map(*[x for n in names for x in (F.lit(n), F.col(n).cast("double"))])
+def aligned_bank(bank: DataFrame, names, keys=("available_day", "target_day")) -> DataFrame:
+    """Models with one coefficient column per known feature name (0 where a model does not use it).
+
+    Done once on the bank (one row per model), so scoring is plain arithmetic on
+    feature columns.  ``_usable`` is false when a model names a feature outside ``names``.
+    """
+    m = F.map_from_arrays(F.col("features"), F.col("coefficients"))
+    known = F.array(*[F.lit(n) for n in names])
+    return bank.select(*keys, "intercept",
+                       (F.size(F.array_except(F.col("features"), known)) == 0).alias("_usable"),
+                       *[F.coalesce(F.try_element_at(m, F.lit(n)), F.lit(0.0)).alias(f"_c_{n}") for n in names])
 
 
-def dot_by_name(values: Column, features: Column, coefficients: Column, start: Column) -> Column:
-    """start + sum(coefficient * value[feature]); null when a named feature has no value."""
-    zipped = F.arrays_zip(features.alias("f"), coefficients.alias("c"))
-    return F.aggregate(zipped, start, lambda acc, z: acc + z["c"] * F.try_element_at(values, z["f"]))
+def aligned_dot(names, start) -> Column:
+    """start + sum(_c_name * name); null for a model with an unknown feature."""
+    total = start
+    for n in names:
+        total = total + F.col(f"_c_{n}") * F.col(n).cast("double")
+    return F.when(F.col("_usable"), total)
 
 
 def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS) -> DataFrame:
@@ -46,9 +58,9 @@ def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS) -> D
 
 def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES) -> DataFrame:
     """pred = intercept + sum(coefficient * feature) + net_x for every account and model of the bank."""
-    models = F.broadcast(bank.select("available_day", "target_day", "features", "coefficients", "intercept"))
-    j = inputs.withColumn("_v", value_map(names)).join(models, "available_day")
-    pred = dot_by_name(F.col("_v"), F.col("features"), F.col("coefficients"), F.col("intercept")) + F.col("net_x")
+    models = F.broadcast(aligned_bank(bank, names))
+    j = inputs.join(models, "available_day")
+    pred = aligned_dot(names, F.col("intercept")) + F.col("net_x")
     return j.select("account_id", "cohort_date", F.col("available_day").cast("int"), F.col("target_day").cast("int"),
                     "net_x", pred.alias("pred"))
 
@@ -63,10 +75,9 @@ def cohort_prediction_sums(inputs: DataFrame, bank: DataFrame, names=config.BANK
     sums = inputs.groupBy("cohort_date", "available_day").agg(
         F.count(F.lit(1)).alias("installs"), F.sum("net_x").alias("net_x"),
         *[F.sum(n).alias(n) for n in names])
-    models = F.broadcast(bank.select("available_day", "target_day", "features", "coefficients", "intercept"))
-    j = sums.withColumn("_v", value_map(names)).join(models, "available_day")
-    total = dot_by_name(F.col("_v"), F.col("features"), F.col("coefficients"),
-                        F.col("installs") * F.col("intercept")) + F.col("net_x")
+    models = F.broadcast(aligned_bank(bank, names))
+    j = sums.join(models, "available_day")
+    total = aligned_dot(names, F.col("installs") * F.col("intercept")) + F.col("net_x")
     return j.select("cohort_date", F.col("available_day").cast("int"), F.col("target_day").cast("int"),
                     F.col("installs").cast("long"), total.alias("pred_sum"), F.col("net_x").alias("net_x_sum"))
 
@@ -85,10 +96,9 @@ def correction_features(recon: DataFrame, pred_sums: DataFrame, target_day=28) -
 
 
 def score_correction(inputs: DataFrame, bank: DataFrame, names=config.CORRECTION_FEATURES) -> DataFrame:
-    models = F.broadcast(bank.select("available_day", "features", "coefficients", "intercept"))
-    j = inputs.withColumn("_v", value_map(names)).join(models, "available_day")
-    corrected = dot_by_name(F.col("_v"), F.col("features"), F.col("coefficients"), F.col("intercept")) \
-        + F.col("net_x_roas")
+    models = F.broadcast(aligned_bank(bank, names, keys=("available_day",)))
+    j = inputs.join(models, "available_day")
+    corrected = aligned_dot(names, F.col("intercept")) + F.col("net_x_roas")
     return j.select("cohort_date", F.col("available_day").cast("int"), corrected.alias("corrected_roas_28"))
 
 

@@ -15,7 +15,7 @@ from ..sources.feeds import ingest_media_cost
 from ..sources.tables import read_table
 from .features import _AD, _BASE_CTES, _P, _W, _earliest, events, main_accounts
 
-ROLLUP_FAMILIES = {"p": (7,) + co.ROLLUP_NET, "w": (7,) + co.ROLLUP_NET, "ad": (7,) + co.ROLLUP_NET}
+ROLLUP_FAMILIES = {"p": (7,), "w": (7,), "ad": (7,), "net": co.ROLLUP_NET}
 
 
 def media_cost(spark, data_dir):
@@ -32,8 +32,7 @@ def media_cost_daily(spark, data_dir):
 
 
 def rollup_features(spark, data_dir):
-    f = hz.user_features(main_accounts(spark, data_dir), events(spark, data_dir), ROLLUP_FAMILIES)
-    return f.withColumns(hz.net_columns(f, co.ROLLUP_NET))
+    return hz.user_features(main_accounts(spark, data_dir), events(spark, data_dir), ROLLUP_FAMILIES)
 
 
 def cohort_rollup(spark, data_dir):

@@ -78,8 +78,8 @@ def revenue_features(spark, data_dir) -> DataFrame:
 
 
 def net_revenue_horizons(spark, data_dir):
-    df = _features(spark, data_dir, {"p": config.NET_HORIZONS, "w": config.NET_HORIZONS, "ad": config.NET_HORIZONS})
-    return df.select("account_id", "cohort_date", *[c.alias(n) for n, c in hz.net_columns(df).items()])
+    """net{k}: payments and ad revenue minus capped withdrawals, summed as one signed amount per horizon."""
+    return _features(spark, data_dir, {"net": config.NET_HORIZONS})
 
 
 def daily_payment_increments(spark, data_dir):
