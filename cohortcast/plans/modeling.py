@@ -37,6 +37,17 @@ def account_features(spark, data_dir) -> DataFrame:
     return f.withColumns(hz.net_columns(f))
 
 
+SCORING_FAMILIES = {
+    "p": tuple(range(1, 29)) + (35,), "w": config.KNOWN_DAYS, "ad": config.KNOWN_DAYS,
+    "ph": (6,), "cp": (1, 7), "net": co.ROLLUP_NET,
+}
+
+
+def scoring_features(spark, data_dir) -> DataFrame:
+    """The per-account features that bank scoring and cohort roll-ups read (known days only)."""
+    return hz.user_features(main_accounts(spark, data_dir), events(spark, data_dir), SCORING_FAMILIES)
+
+
 def stored_bank(spark, data_dir, bank: str) -> DataFrame:
     valid, _ = validate_bank(read_table(spark, data_dir, "ltv_model_bank"))
     return valid.where(F.col("bank") == bank)
@@ -54,19 +65,19 @@ def invalid_models(spark, data_dir):
 # -- scoring with stored banks ------------------------------------------------
 
 def score_user_bank(spark, data_dir):
-    inputs = md.account_model_inputs(account_features(spark, data_dir))
+    inputs = md.account_model_inputs(scoring_features(spark, data_dir))
     return md.score_accounts(inputs, stored_bank(spark, data_dir, "user"))
 
 
 def _cohort_tables(spark, data_dir, features=None):
-    feats = features if features is not None else account_features(spark, data_dir)
+    feats = features if features is not None else scoring_features(spark, data_dir)
     rollup = co.cohort_rollup(feats)
     recon = co.reconciliation(rollup, media_cost_daily(spark, data_dir))
     return feats, rollup, recon
 
 
 def cohort_prediction_rollup(spark, data_dir):
-    inputs = md.account_model_inputs(account_features(spark, data_dir))
+    inputs = md.account_model_inputs(scoring_features(spark, data_dir))
     return md.cohort_prediction_sums(inputs, stored_bank(spark, data_dir, "user")).drop("net_x_sum")
 
 
@@ -79,7 +90,8 @@ def score_correction_bank(spark, data_dir, target_day=28):
 
 
 def predicted_vs_actual(spark, data_dir, as_of=config.AS_OF, available_day=7, target_day=28):
-    feats = account_features(spark, data_dir)
+    feats = scoring_features(spark, data_dir)
+    feats = feats.withColumns(hz.net_columns(feats, (target_day,)))
     mature = feats.where(F.datediff(as_date_col(as_of), F.col("cohort_date")) > target_day + 1)
     bank = stored_bank(spark, data_dir, "user").where((F.col("available_day") == available_day)
                                                        & (F.col("target_day") == target_day))
