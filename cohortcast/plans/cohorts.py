@@ -126,7 +126,7 @@ def event_quality_audit(spark, data_dir):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Plain-SQL definitions (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
 

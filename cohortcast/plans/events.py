@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
-from ..session import checkpoint_dir
+from ..session import scratch_path
 from ..sources.events import clean_events, merge_late_events, read_clean_events, write_clean_events, write_quarantine
 from ..sources.tables import read_table
 
@@ -38,17 +35,16 @@ def merged_game_events(spark: SparkSession, data_dir: str, work_dir: str | None
     folder resumes from the mark.
     """
     if work_dir is None:
-        base = os.path.join(checkpoint_dir(spark), "event-merge")
-        os.makedirs(base, exist_ok=True)
-        work_dir = tempfile.mkdtemp(prefix="run-", dir=base)
-    table = os.path.join(work_dir, "events")
-    merge_late_events(spark, read_table(spark, data_dir, "game_events"), table, os.path.join(work_dir, "quarantine"),
-                      os.path.join(work_dir, "mark.txt"), batch_days)
+        work_dir = scratch_path(spark, "event-merge")
+    work_dir = work_dir.rstrip("/")
+    table = f"{work_dir}/events"
+    merge_late_events(spark, read_table(spark, data_dir, "game_events"), table, f"{work_dir}/quarantine",
+                      f"{work_dir}/mark.txt", batch_days)
     return read_clean_events(spark, table)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Plain-SQL definitions (DuckDB dialect).
 # ---------------------------------------------------------------------------
 
 _VALID = ("event_date IS NOT NULL AND event_name IN (" + ", ".join(f"'{n}'" for n in config.EVENT_NAMES) + ")")

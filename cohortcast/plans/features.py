@@ -94,7 +94,7 @@ def net_increment_7_28(spark, data_dir):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  Ages are written as interval comparisons on
+# Plain-SQL definitions (DuckDB dialect).  Ages are written as interval comparisons on
 # the raw timestamps, independently of the Spark plan's elapsed-unit arithmetic.
 # ---------------------------------------------------------------------------
 

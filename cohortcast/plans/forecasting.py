@@ -104,7 +104,7 @@ def proportional_tail(spark, data_dir, as_of=config.AS_OF):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the forecast queries at as_of 2024-02-04.
+# Plain-SQL definitions (DuckDB dialect) for the forecast queries at as_of 2024-02-04.
 # Written step by step as plain SQL so tests can compare it with the Spark plan.
 # ---------------------------------------------------------------------------
 

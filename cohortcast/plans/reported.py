@@ -58,7 +58,7 @@ def feed_date_coverage(spark, data_dir):
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw export and report tables.
+# Plain-SQL definitions (DuckDB dialect) over the raw export and report tables.
 # ---------------------------------------------------------------------------
 
 def _rate_sql(col: str) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="cohortcast-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path (URI) under the checkpoint folder; Spark creates it when writing."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}/run-{uuid.uuid4().hex}"
+
+
+def local_path(path: str) -> str:
+    """A local file-system path for a ``file:`` URI (or a plain path)."""
+    parsed = urlparse(path)
+    return parsed.path if parsed.scheme == "file" else path

@@ -16,7 +16,7 @@ from cohortcast.sources.model_bank import bank_terms, read_bank, store_bank, ter
 
 
 def _local_huber(x, y, w, alpha, eps, iters=20000):
-    """Brute-force reference: the same objective minimized by slow, safe majorize-minimize steps."""
+    """Brute-force check: the same objective minimized by slow, safe majorize-minimize steps."""
     n, p = x.shape
     xt = np.c_[np.ones(n), x]
     theta = np.linalg.lstsq(xt, y, rcond=None)[0]
