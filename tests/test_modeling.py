@@ -144,3 +144,25 @@ def test_standardized_training_rows_have_zero_mean(spark, sf001):
     s = pm.standardize_features(spark, sf001)
     means = s.where(F.col("fold").isin(1, 2)).agg(*[F.avg(c) for c in config.BASE_FEATURES]).first()
     assert all(abs(v) < 1e-9 for v in means)
+
+
+def test_grid_search_rows_and_ranking(spark):
+    from cohortcast.operators import training as tr
+    rng = np.random.default_rng(11)
+    n = 240
+    x = rng.normal(size=(n, 3))
+    y = 1.0 + x @ np.array([1.5, -0.5, 0.0]) + rng.normal(scale=0.2, size=n)
+    y[:10] += 20.0                                   # planted outliers
+    fold = np.repeat([1, 2, 3], n // 3)
+    rows = spark.createDataFrame([(int(fold[i]), *[float(v) for v in x[i]], float(y[i])) for i in range(n)],
+                                 "fold int, a double, b double, c double, y double")
+    sets = {"small": ["a"], "full": ["a", "b", "c"]}
+    res = tr.grid_search(spark, rows, sets, [0.01, 0.1, 0.1], [1.35, 2.0], "y")
+    assert res.count() == 2 * 2 * 2 * 3               # sets x alphas (repeat dropped) x epsilons x folds
+    board = tr.leaderboard(res, "mae", descending=False).orderBy("rank").collect()
+    assert board[0]["feature_set"] == "full"
+    assert [r["rank"] for r in board] == list(range(1, len(board) + 1))
+    top = tr.top_fits(res).collect()
+    assert len([r for r in top if r["scope"] == "latest_fold"]) == 8   # all 8 fits of fold 3 (fewer than 10)
+    assert len([r for r in top if r["scope"] == "overall"]) == 5
+    assert all(r["fold"] == 3 for r in top if r["scope"] == "latest_fold")
