@@ -15,8 +15,13 @@ from ..functions.numeric import finite_or_null, parse_bracket_percent
 
 
 def ingest_cohort_roi(raw: DataFrame, horizons=config.ROI_HORIZONS):
-    """One row per (date_str, media_source, campaign_id); rates r_k with NaN/inf as null."""
-    distinct = raw.distinct()
+    """One row per (date_str, media_source, campaign_id); rates r_k with NaN/inf as null.
+
+    The feed is partitioned by segment before repeated landings are dropped, so
+    the forecast's per-segment window reuses that partitioning (one shuffle in
+    all); a segment holds at most one row per cohort date and its copies.
+    """
+    distinct = raw.repartition("media_source", "campaign_id").distinct()
     parsed = distinct.withColumn("cohort_date", parse_iso_date(F.col("date_str")))
     clean = parsed.where(F.col("cohort_date").isNotNull()).select(
         "cohort_date",
