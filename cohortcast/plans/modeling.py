@@ -101,6 +101,15 @@ def predicted_vs_actual(spark, data_dir, as_of=config.AS_OF, available_day=7, ta
                     (F.col("actual") - F.col("pred")).alias("residual"))
 
 
+def cohort_predicted_vs_actual(spark, data_dir, available_day=7):
+    """Corrected day-28 ROAS of the stored cohort model beside the reported day-28 ROAS, per cohort date."""
+    scored = score_correction_bank(spark, data_dir).where(F.col("available_day") == available_day)
+    bi = actuals(spark, data_dir).where(F.col("channel") == "All").select("cohort_date", F.col("rate_28").alias("actual"))
+    j = scored.join(bi, "cohort_date")
+    return j.select("cohort_date", F.col("corrected_roas_28").alias("predicted"), "actual",
+                    (F.col("actual") - F.col("corrected_roas_28")).alias("residual"))
+
+
 def correction_training_set(spark, data_dir, min_installs=config.CORRECTION_MIN_INSTALLS):
     feats, _, recon = _cohort_tables(spark, data_dir)
     sums = md.cohort_prediction_sums(md.account_model_inputs(feats, (7,)),

@@ -166,3 +166,12 @@ def test_grid_search_rows_and_ranking(spark):
     assert len([r for r in top if r["scope"] == "latest_fold"]) == 8   # all 8 fits of fold 3 (fewer than 10)
     assert len([r for r in top if r["scope"] == "overall"]) == 5
     assert all(r["fold"] == 3 for r in top if r["scope"] == "latest_fold")
+
+
+def test_cohort_predicted_vs_actual(spark, sf001):
+    rows = pm.cohort_predicted_vs_actual(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        if r["predicted"] is not None and r["actual"] is not None:
+            assert r["residual"] == pytest.approx(r["actual"] - r["predicted"])
+    assert len({r["cohort_date"] for r in rows}) == len(rows)
