@@ -102,21 +102,30 @@ def score_correction(inputs: DataFrame, bank: DataFrame, names=config.CORRECTION
     return j.select("cohort_date", F.col("available_day").cast("int"), corrected.alias("corrected_roas_28"))
 
 
-def horizon_training_rows(features: DataFrame, as_of=config.AS_OF, pairs=None) -> DataFrame:
+def horizon_training_rows(features: DataFrame, as_of=config.AS_OF, pairs=None, maturity: str = "mature") -> DataFrame:
     """Per (x, y) pair, each account whose cohort is older than y + 1 days at ``as_of``: label and features.
 
     label = (p_y - w_y) - (p_x - w_x); the pair list is a bounded literal (one
-    entry per model), exploded per account after filtering by age.
+    entry per model), exploded per account after filtering by age.  With
+    ``maturity="newest"`` the age is instead counted from the newest cohort in
+    ``features`` and rows aged at most y - 1 days are kept (the youngest rows,
+    whose labels may be incomplete).
     """
     pairs = pairs or config.bank_pairs()
     days = sorted({d for pr in pairs for d in pr} | {7})
     df = features.withColumns({f"p{k}_diff": F.col(f"p{k}") - F.col(f"p{k - 1}") for k in range(2, 8)})
-    df = df.withColumn("_age", F.datediff(as_date_col(as_of), F.col("cohort_date")))
+    if maturity == "newest":
+        newest = features.agg(F.max("cohort_date")).scalar()
+        df = df.withColumn("_age", F.datediff(newest, F.col("cohort_date")))
+        keep = lambda s: F.col("_age") <= s["y"] - 1
+    else:
+        df = df.withColumn("_age", F.datediff(as_date_col(as_of), F.col("cohort_date")))
+        keep = lambda s: F.col("_age") > s["y"] + 1
     pm = F.create_map(*[x for d in days for x in (F.lit(d), F.col(f"p{d}"))])
     wm = F.create_map(*[x for d in days for x in (F.lit(d), F.col(f"w{d}"))])
     arr = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
     ex = df.select("account_id", *BASE, pm.alias("_p"), wm.alias("_w"),
-                   F.explode(F.filter(arr, lambda s: F.col("_age") > s["y"] + 1)).alias("pair"))
+                   F.explode(F.filter(arr, keep)).alias("pair"))
     x, y = F.col("pair.x"), F.col("pair.y")
     return ex.select(
         x.cast("int").alias("available_day"), y.cast("int").alias("target_day"), "account_id",

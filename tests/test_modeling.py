@@ -175,3 +175,19 @@ def test_cohort_predicted_vs_actual(spark, sf001):
         if r["predicted"] is not None and r["actual"] is not None:
             assert r["residual"] == pytest.approx(r["actual"] - r["predicted"])
     assert len({r["cohort_date"] for r in rows}) == len(rows)
+
+
+def test_training_rows_maturity_modes(spark):
+    cols = {f"p{k}": 1.0 * k for k in range(1, 134)}
+    cols.update({f"w{k}": 0.0 for k in range(1, 134)})
+    for k in (6,):
+        cols[f"ph{k}"] = 0.0
+    cols.update({"cp1": 0, "cp7": 0})
+    rows = [dict(cols, account_id=str(i), cohort_date=dt.date(2024, 2, 4) - dt.timedelta(days=age))
+            for i, age in enumerate((10, 16, 30, 200))]
+    df = spark.createDataFrame(rows)
+    mature = md.horizon_training_rows(df, dt.date(2024, 2, 4), pairs=[(7, 14)])
+    assert sorted(r["account_id"] for r in mature.collect()) == ["1", "2", "3"]        # older than 15 days
+    newest = md.horizon_training_rows(df, dt.date(2024, 2, 4), pairs=[(7, 14)], maturity="newest")
+    assert sorted(r["account_id"] for r in newest.collect()) == ["0", "1"]            # within 13 days of the newest
+    assert all(r["label"] == 7.0 for r in mature.collect())
