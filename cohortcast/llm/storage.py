@@ -1,0 +1,18 @@
+"""Intermediate tables on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import scratch_path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under the session's checkpoint folder and read back.
+
+    Later steps read files that survive lost executors instead of computing ``frame`` again, and
+    Spark knows the table's true size when it chooses how to join it.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
