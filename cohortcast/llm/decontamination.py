@@ -173,7 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                          for k, (q, a) in sorted(hits.items())] for hits in found]
             return pa.array(out, pa.list_(pa.struct([("item", item_type), ("question_overlap", pa.float64()),
                                                      ("answer_overlap", pa.float64())])))
-        return leaks(F.col(text))
+        return leaks.asNondeterministic()(F.col(text))  # else a filter on the result would search twice
 
     from pyspark.sql.pandas.types import to_arrow_type
 
