@@ -241,7 +241,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                   F.col("size") <= GROUP, F.array(F.lit(0).cast("long"))).otherwise(F.array("signed.s0", "signed.s1"))).alias("place")))
     placed = stored(placed, "groups")
     bodies = docs.select(F.col(doc_id).alias("id"), body.alias("text")).withColumn("key", F.xxhash64("text"))
-    compared = bodies.join(placed, (F.col("key") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id"))).select(
+    # The groups grow with the corpus, so they are never broadcast.
+    compared = bodies.join(placed.hint("merge"), (F.col("key") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id"))).select(
         "part", "place", "node", "text")
     links = compared.repartitionByRange("part", "place").sortWithinPartitions("part", "place").mapInArrow(
         _link_texts(threshold), "a bigint, b bigint")
