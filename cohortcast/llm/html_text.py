@@ -25,8 +25,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 #: Elements that never hold article text.
 UNREAD = frozenset("""head script style noscript template iframe object canvas svg audio video select textarea button
     title nav header footer aside form menu dialog""".split())
-#: Of these, the ones that authors also wrap around a whole page.
-WRAPPERS = frozenset("header aside form nav".split())
+#: Of these, the ones that also end up around a whole article: page-wide forms, menus left open.
+WRAPPERS = frozenset("form nav".split())
 #: Words in class, id and role that mark parts outside the article.
 MARKED = frozenset("""ad ads advert advertisement adverts advertising adsense sponsor sponsored promo promotion banner
     sidebar nav navbar navigation menu breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice alert
@@ -44,6 +44,8 @@ CLOSES_P = frozenset("""address article aside blockquote details div dl fieldset
 #: An open element of the first kind ends where one of its own kind starts, within the listed parents.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",),
             "option": ("select",)}
+#: Whether text in an element is read; an article or main element lifts only the weaker ban.
+READ, WRAPPED, BANNED = 0, 1, 2
 _PART = re.compile(r"[a-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -65,7 +67,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.open: list[tuple[str, int, int]] = [("", 0, READ)]
         self.lines: list[tuple[str, int, tuple, bool]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -95,12 +97,14 @@ class _Lines(HTMLParser):
         self.made += 1
         if tag == "article" or tag == "main":
             self.articles.add(self.made)
-        _, _, unread = self.open[-1]
-        if tag in ("article", "main") and not is_marked(attributes):
-            unread = unread and not all(t in WRAPPERS for t, _, u in self.open if u and t not in ("article", "main", "div", "section"))
-        else:
-            unread = unread or tag in UNREAD or tag not in ("html", "body") and is_marked(attributes)
-        self.open.append((tag, self.made, unread))
+        state = self.open[-1][2]
+        if tag not in ("html", "body") and is_marked(attributes) or tag in UNREAD and tag not in WRAPPERS:
+            state = BANNED
+        elif tag in WRAPPERS:
+            state = max(state, WRAPPED)
+        elif tag in ("article", "main") and state == WRAPPED:
+            state = READ
+        self.open.append((tag, self.made, state))
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -121,7 +125,7 @@ class _Lines(HTMLParser):
             self.close_tag(tag)
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if self.open[-1][2] == READ:
             self.parts.append(data)
 
 

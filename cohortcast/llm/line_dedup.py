@@ -27,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     A line is boilerplate if more than ``ratio`` of the host's pages, and at least ``min_pages``,
     hold it.  A host has at most (lines per page / ``ratio``) such lines, however many pages it has.
     """
-    trimmed = F.filter(F.transform(_lines(F.col(text)), F.trim), lambda line: line != "")
+    trimmed = F.filter(F.transform(_lines(F.col(text)), lambda line: F.trim(line)), lambda line: line != "")
     pages = docs.select(F.col(host).alias("host"), trimmed.alias("lines")).where(F.size("lines") > 0).select(
         "host", F.xxhash64(F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line)))).alias("body"),
         F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines"))

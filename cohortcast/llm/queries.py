@@ -23,18 +23,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Documents that have a label, with it; a document labelled more than once has the highest one."""
-    labels = read(spark, data_dir, "labels").where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    return read(spark, data_dir, "documents").select("doc_id", "text").join(
-        labels.groupBy("doc_id").agg(F.max(label).alias(label)), "doc_id")
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss difference of every document between a model of good documents and one of all documents."""
     labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(
         (F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("clean"))
-    docs = read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(docs, F.col("good") & F.col("clean")).select(
         "doc_id", "n_scored_words", "target_loss", "background_loss", "loss_difference")
 
@@ -106,5 +99,5 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected toxicity severity of every document, by a model fitted on the labelled ones."""
-    model = toxicity.fit_severity(labelled_documents(spark, data_dir, "toxic"))
-    return toxicity.score_severity(read(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, read(spark, data_dir, "labels"))).drop("text")

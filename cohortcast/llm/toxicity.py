@@ -86,18 +86,21 @@ def fit_ordinal(rows: np.ndarray, index: np.ndarray, grades: np.ndarray, n_featu
     return values[:n_features], values[n_features] + np.concatenate(([0.0], np.cumsum(np.exp(values[n_features + 1:]))))
 
 
-def fit_severity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000,
-                 penalty: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word hashes, weights, thresholds) fitted on about ``max_rows`` labelled texts, drawn by a hash of the text.
+def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                 max_rows: int = 20_000, penalty: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word hashes, weights, thresholds) fitted on about ``max_rows`` labelled documents, drawn by a hash of their id.
 
     ``label`` holds grades from 0 up, or only 0 and 1: then toxic texts are graded by how many clearly
-    toxic words they use.  Rows without a label are left out.  The model has one weight per telling
-    word of the sample, so it stays small.
+    toxic words they use.  Rows of ``labels`` without an id or a label are left out; of several labels
+    for one id the highest counts.  The sample's ids are few enough to broadcast, so no text is
+    shuffled but the sample's.  The model has one weight per telling word of the sample.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    share = min(1.0, max_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where(
+        "id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
+    share = min(1.0, max_rows / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    sample = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(
+        F.broadcast(drawn), F.col("doc") == F.col("id")).select("text", "label")
 
     def fit(table: pa.Table) -> pa.Table:
         grades = table["label"].to_numpy().astype(np.int64)
