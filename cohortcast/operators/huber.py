@@ -1,38 +1,40 @@
 """Batched robust (Huber) linear regression with a jointly fitted scale, as Spark jobs.
 
-For each model m the objective is
+For each model the objective is
 
     sum_i w_i [sigma + sigma * H(r_i / sigma)] + alpha * ||beta||^2,
     r_i = y_i - b - beta . x_i,  H(z) = z^2 if |z| <= eps else 2 eps |z| - eps^2,
 
-with the intercept b unpenalized (Owen's robust hybrid loss).  It is jointly
-convex in (b, beta, sigma) and is minimized by majorize-minimize steps:
+with the intercept b unpenalized (Owen's robust hybrid loss).  It is jointly convex in
+(b, beta, sigma) and is minimized by majorize-minimize steps, none of which can raise it:
 
-* weights c_i = 1 for inliers and eps*sigma/|r_i| for outliers turn the loss
-  into weighted least squares: (X'CX + alpha*sigma*P) theta = X'Cy;
-* the scale moves to its fixed point sigma^2 = (sum_in w r^2 + eps^2 sigma^2 W_out) / W.
+* row weights c_i = 1 for inliers and eps * sigma / |r_i| for outliers turn the loss into weighted
+  least squares, which is solved for (b, beta);
+* the scale moves to sigma^2 = (sum_in w r^2 + eps^2 sigma^2 W_out) / W, by at most 30 % downwards.
+  Where most rows can be fitted exactly, the best scale is zero, and this pace lets the
+  coefficients keep up with it.
 
-Each iteration is one aggregation pass over the cached training rows, shared by
-all models: every task reduces its rows to one partial row of sufficient
-statistics per model (X'CX, X'Cy, counts, the objective), a ``groupBy(model)``
-sums them, and only these small per-model statistics reach the driver, which
-solves the tiny linear systems with NumPy.  Training rows never leave the
-executors, and the per-model state broadcast back each iteration has one row
-per model.
+Each step is one pass over the cached training rows, shared by all models.  Tasks reduce their rows
+to one row of sums per model, and only these reach the driver, which solves the small systems.
+Models may share rows: a grid of configurations reads one copy of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SIGMA_FLOOR = 1e-9
-TRACE = False
+EPS_MIN = 1.0 + 1e-6
+#: A model is done after so many passes in a row that lower its objective by less than the tolerance.
+CALM_PASSES = 5
+SLOWEST_SHRINK = 0.7
+_SUMS = "model int, sums array<double>"
 
 
 @dataclass
@@ -46,166 +48,112 @@ class HuberModel:
     converged: bool
 
 
-EPS_MIN = 1.0 + 1e-6
-
-
-def _stats_sql(p: int) -> list:
-    """One pass of sufficient statistics per model at the current (theta, sigma), as SQL text.
-
-    Inlier cross products X'X and X'r, the gradient sum of psi(z) x, and scalar
-    pieces of the objective, gradient and Hessian in sigma.
-    """
-    xs = ["1.0D"] + [f"x[{j}]" for j in range(p)]
-    win = "(CASE WHEN _in THEN w ELSE 0.0D END)"
-    psi = "(CASE WHEN _in THEN 2.0D * _z ELSE 2.0D * eps * signum(_z) END)"
-    exprs = []
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            exprs.append(f"sum({win} * {xs[i]} * {xs[j]}) AS a_{i}_{j}")
-    for i in range(p + 1):
-        exprs.append(f"sum(w * {psi} * {xs[i]}) AS g_{i}")
-        exprs.append(f"sum({win} * _r * {xs[i]}) AS h_{i}")
-    exprs += [
-        "sum(w) AS n_w",
-        "count(1) AS n_rows",
-        f"sum({win}) AS in_w",
-        f"sum({win} * _z * _z) AS in_z2",
-        "sum(CASE WHEN _in THEN 0.0D ELSE w END) AS out_w",
-        "sum(w * _loss) AS loss",
-    ]
-    return exprs
-
-
-_STATE = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("b0", T.DoubleType()),
-                       T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("sigma", T.DoubleType()),
-                       T.StructField("eps", T.DoubleType())])
-
-
-def _residual_frame(data: DataFrame, state: DataFrame, p: int) -> DataFrame:
-    """Rows of the active models with residual, scaled residual, inlier flag and loss.
-
-    The per-model state is a small table joined by broadcast, so the plan (and
-    its generated code) is the same on every pass; only the state rows change.
-    """
-    j = data.join(F.broadcast(state), "model")
-    j = j.selectExpr("*", "y - aggregate(zip_with(x, beta, (a, b) -> a * b), b0, (acc, v) -> acc + v) AS _r")
-    j = j.selectExpr("*", "_r / sigma AS _z")
-    return j.selectExpr("*", "abs(_z) <= eps AS _in",
-                        "sigma + sigma * CASE WHEN abs(_z) <= eps THEN _z * _z "
-                        "ELSE 2.0D * eps * abs(_z) - eps * eps END AS _loss")
-
-
-def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 40,
-              tol: float = 1e-10, min_rows: int = 1) -> dict:
-    """Fit one Huber model per ``model`` id.
-
-    ``data`` has columns ``model`` (int), ``x`` (array<double> of length p), ``y`` and
-    ``w`` (row weight).  ``params`` maps model id to (alpha, epsilon).  Returns
-    {model: HuberModel}; models with fewer than ``min_rows`` rows are left out.
+def _row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, theta: np.ndarray, sigma: float, eps: float) -> np.ndarray:
+    """X'CX, X'Cr, then the weight, row count, inliers' w r^2, outliers' weight, loss and all rows' w r^2."""
+    r = y - x @ theta
+    z = np.abs(r) / sigma
+    inside = z <= eps
+    c = w * np.where(inside, 1.0, eps / np.maximum(z, eps))
+    loss = w @ (sigma + sigma * np.where(inside, z * z, 2 * eps * z - eps * eps))
+    return np.concatenate((((x * c[:, None]).T @ x).ravel(), x.T @ (c * r),
+                           [w.sum(), len(y), w @ (inside * r * r), w @ ~inside, loss, w @ (r * r)]))
+
+
+def _pass(data: DataFrame, p: int, points: dict, params: dict, members: dict) -> dict:
+    """Sums of every model at its current (theta, sigma), in one job."""
+    of_group: dict = {}
+    for m, (theta, sigma) in points.items():
+        group, used = members[m]
+        of_group.setdefault(group, []).append((m, theta, sigma, max(params[m][1], EPS_MIN), used))
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict = {}
+        for batch in batches:
+            groups, y, w = (batch[c].to_numpy() for c in ("model", "y", "w"))
+            x = np.hstack((np.ones((len(y), 1)), batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(y), p)))
+            whole = np.isfinite(x).all(axis=1)
+            for group in np.unique(groups):
+                rows = whole & (groups == group)
+                for m, theta, sigma, eps, used in of_group.get(int(group), ()):
+                    mine = x[rows] if used is None else x[rows] * used
+                    totals[m] = totals.get(m, 0.0) + _row_sums(mine, y[rows], w[rows], theta, sigma, eps)
+        yield pa.RecordBatch.from_pydict({"model": pa.array(list(totals), pa.int32()),
+                                          "sums": pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))})
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = np.array(table["sums"].to_pylist()).sum(axis=0)
+        return pa.table({"model": table["model"][:1], "sums": pa.array([sums.tolist()], pa.list_(pa.float64()))})
+
+    found = data.mapInArrow(reduce_rows, _SUMS).groupBy("model").applyInArrow(add, _SUMS).collect()
+    return {r["model"]: np.array(r["sums"]) for r in found}
+
+
+def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 2000, tol: float = 1e-8,
+              min_rows: int = 1, members: dict | None = None) -> dict:
+    """Fit one Huber model per key of ``params``, which maps model id to (alpha, epsilon).
+
+    ``data`` has columns ``model`` (int), ``x`` (array<double> of length p), ``y`` and ``w`` (row
+    weight).  By default a model is fitted on the rows with its id.  ``members`` maps model id to
+    (id of its rows, features it uses as a list of booleans), so that models can share rows; a
+    feature that a model does not use gets the coefficient 0.
+
+    Returns {model: HuberModel}; models with fewer than ``min_rows`` rows are left out.  A fit ends
+    when it has converged; one that has not after ``max_iter`` passes says so.
     """
     data = data.select(F.col("model").cast("int"), F.col("x").cast("array<double>"), F.col("y").cast("double"),
-                       F.col("w").cast("double")).where(F.col("y").isNotNull() & F.col("w").isNotNull()
-                                                        & (F.col("w") > 0))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+                       F.col("w").cast("double")).where("y is not null and w > 0").persist(StorageLevel.MEMORY_AND_DISK)
+    masks = {m: (m, None) for m in params} if members is None else {
+        m: (group, np.array([1.0, *map(float, used)])) for m, (group, used) in members.items()}
     try:
-        return _fit(spark, data, p, params, max_iter, tol, min_rows)
+        return _fit(data, p, params, max_iter, tol, min_rows, masks)
     finally:
         data.unpersist()
 
 
-def _pass(spark, data, p, points, params):
-    """Statistics of every model at its current point, in one aggregation job."""
-    rows = [(int(m), float(t[0]), [float(v) for v in t[1:]], float(sg), float(max(params[m][1], EPS_MIN)))
-            for m, (t, sg) in points.items()]
-    state = spark.createDataFrame(rows, _STATE)
-    stats = _residual_frame(data, state, p).groupBy("model").agg(*[F.expr(e) for e in _stats_sql(p)])
-    return {r["model"]: r for r in stats.collect()}
-
-
-def _unpack(s, p):
-    a = np.zeros((p + 1, p + 1))
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            a[i, j] = a[j, i] = s[f"a_{i}_{j}"]
-    g = np.array([s[f"g_{i}"] for i in range(p + 1)])
-    h = np.array([s[f"h_{i}"] for i in range(p + 1)])
-    return a, g, h
-
-
-def _derivatives(s, theta, sigma, alpha, eps, p):
-    """Gradient and Hessian of the objective in (theta, u = log sigma) from one pass of statistics."""
-    a, g_psi, h_r = _unpack(s, p)
-    pen = np.eye(p + 1) * 2.0 * alpha
-    pen[0, 0] = 0.0
-    grad_t = -g_psi + pen @ theta
-    grad_sig = s["in_w"] - s["in_z2"] + (1.0 - eps * eps) * s["out_w"]
-    hess = np.zeros((p + 2, p + 2))
-    hess[: p + 1, : p + 1] = 2.0 / sigma * a + pen
-    hess[: p + 1, p + 1] = hess[p + 1, : p + 1] = 2.0 / sigma * h_r
-    hess[p + 1, p + 1] = 2.0 * s["in_z2"] + sigma * grad_sig
-    return np.r_[grad_t, sigma * grad_sig], hess
-
-
-def _damped_step(grad, hess, lam):
-    """Levenberg-Marquardt step: (H + lam * diag(H)) d = -g, solved for the minimum-norm d.
-
-    Directions the data cannot identify (a constant feature beside the
-    intercept, a feature that is always 0) get no step instead of a huge one.
-    """
-    diag = np.maximum(np.abs(np.diag(hess)), 1e-12 * max(1.0, float(np.abs(np.diag(hess)).max())))
-    m = hess + lam * np.diag(diag)
-    return -np.linalg.lstsq(m, grad, rcond=1e-12)[0]
-
-
-def _fit(spark, data, p, params, max_iter, tol, min_rows):
-    """Levenberg-Marquardt in (theta, log sigma), every model advanced by the same pass.
-
-    A candidate that does not lower a model's objective is retried from the
-    last accepted point with more damping, so each model's objective only falls.
-    """
-    models = sorted(params)
-    points = {m: (np.zeros(p + 1), 1.0) for m in models}
-    accepted = {}   # model -> (objective, theta, sigma, grad, hess)
-    lam = {m: 1e-3 for m in models}
-    result = {}
-    active = set(models)
-    for it in range(max_iter):
+def _fit(data, p, params, max_iter, tol, min_rows, members):
+    n = (p + 1) ** 2
+    first = _pass(data, p, {m: (np.zeros(p + 1), 1e150) for m in params}, params, members)
+    points, scaling, floor = {}, {}, {}
+    for m, sums in first.items():
+        weight, rows, *_, squares = sums[n + p + 1:]
+        if rows < max(min_rows, 1):
+            continue
+        # In standard units the systems are well conditioned; a constant feature keeps its unit.
+        products = sums[:n].reshape(p + 1, p + 1) / weight
+        mean = products[0, 1:]
+        spread = np.sqrt(np.maximum(np.diag(products)[1:] - mean**2, 0.0))
+        spread[spread <= 1e-9 * np.sqrt(np.diag(products)[1:])] = 1.0
+        scaling[m] = np.diag(np.concatenate(([1.0], 1 / spread)))
+        scaling[m][1:, 0] = -mean / spread
+        start = np.sqrt(squares / weight) or 1.0
+        points[m], floor[m] = (np.zeros(p + 1), start), 1e-9 * start
+    result, calm, active = {}, dict.fromkeys(points, 0), set(points)
+    for step in range(1, max_iter + 1):
         if not active:
             break
-        stats = _pass(spark, data, p, {m: points[m] for m in active}, params)
-        for m in list(active):
-            s = stats.get(m)
-            if s is None or s["n_rows"] < min_rows:
+        for m, sums in _pass(data, p, {m: points[m] for m in active}, params, members).items():
+            theta, sigma = points[m]
+            alpha, eps = params[m][0], max(params[m][1], EPS_MIN)
+            weight, _, inner, outer, loss, _ = sums[n + p + 1:]
+            objective = float(loss + alpha * theta[1:] @ theta[1:])
+            last = result.get(m)
+            calm[m] = calm[m] + 1 if last and last.objective - objective <= tol * abs(objective) else 0
+            done = calm[m] >= CALM_PASSES
+            if last is None or objective <= last.objective:
+                result[m] = HuberModel(float(theta[0]), [float(v) for v in theta[1:]], float(sigma), objective, step,
+                                       float(weight), done)
+            last = result[m]
+            last.converged = done
+            if done:
                 active.discard(m)
                 continue
-            alpha, eps = params[m][0], max(params[m][1], EPS_MIN)
-            theta, sigma = points[m]
-            obj = s["loss"] + alpha * float(theta[1:] @ theta[1:])
-            if TRACE:
-                print("trace", m, it, repr(obj), sigma, lam[m])
-            acc = accepted.get(m)
-            if acc is None or obj <= acc[0]:
-                grad, hess = _derivatives(s, theta, sigma, alpha, eps, p)
-                gain = None if acc is None else acc[0] - obj
-                accepted[m] = acc = (obj, theta, sigma, grad, hess)
-                lam[m] = max(lam[m] / 3.0, 1e-9)
-                result[m] = HuberModel(float(theta[0]), [float(v) for v in theta[1:]], float(sigma), float(obj),
-                                       it + 1, float(s["n_w"]), False)
-                small = tol * max(1.0, abs(obj))
-                newton = _damped_step(grad, hess, 0.0)
-                if (gain is not None and gain <= small) or 0.0 <= -float(grad @ newton) / 2.0 <= small:
-                    result[m].converged = True
-                    active.discard(m)
-                    continue
-            else:
-                lam[m] *= 4.0
-                if lam[m] > 1e12:
-                    result[m].converged = True
-                    active.discard(m)
-                    continue
-            _, th0, sg0, grad, hess = acc
-            step = _damped_step(grad, hess, lam[m])
-            points[m] = (th0 + step[: p + 1], max(float(sg0 * np.exp(np.clip(step[p + 1], -5.0, 5.0))), SIGMA_FLOOR))
+            penalty = np.diag([0.0] + [2.0 * alpha] * p)
+            to = scaling[m]
+            slope = to @ (2 / sigma * sums[n:n + p + 1] - penalty @ theta)
+            bend = to @ (2 / sigma * sums[:n].reshape(p + 1, p + 1) + penalty) @ to.T
+            move = to.T @ np.linalg.lstsq(bend, slope, rcond=1e-13)[0]
+            scale = np.sqrt((inner + eps**2 * sigma**2 * outer) / weight)
+            points[m] = theta + move, max(scale, SLOWEST_SHRINK * sigma, floor[m])
     return result
 
 

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .huber import fit_huber
+from .huber import HuberModel, fit_huber
 from .reported import regression_metrics
 
 
@@ -65,11 +65,12 @@ def bank_terms_long(models: DataFrame, key_cols) -> DataFrame:
 def split_scaled(rows: DataFrame, features, fold_col: str = "fold", folds=(1, 2, 3)) -> DataFrame:
     """Rows repeated once per validation split, features z-scored with that split's training rows.
 
+    Rows with a column ``split`` are taken as repeated already, as where features differ by split.
+
     Split k holds out fold k; its statistics (mean and population deviation,
     zero spread as 1) come from the other folds only.
     """
-    splits = F.array(*[F.lit(k) for k in folds])
-    rep = rows.withColumn("split", F.explode(splits))
+    rep = rows if "split" in rows.columns else rows.withColumn("split", F.explode(F.array(*[F.lit(k) for k in folds])))
     stats = rep.where(F.col(fold_col) != F.col("split")).groupBy("split").agg(
         *[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
     j = rep.join(F.broadcast(stats), "split")
@@ -84,9 +85,9 @@ def grid_search(spark: SparkSession, rows: DataFrame, feature_sets: dict, alphas
 
     ``rows`` must already carry every feature of every set.  ``scale_features``
     are z-scored per split with training-fold statistics; others stay raw.  All
-    configurations, folds and feature sets are fitted together: a model's
-    feature vector lists every feature, with the ones outside its set held at
-    0 (the solver leaves their coefficients at 0).
+    configurations, folds and feature sets are fitted together on one copy of
+    the rows per split.  Every configuration and fold has its row; where too few
+    rows are left to fit, its metrics are null.
     """
     alphas = list(dict.fromkeys(alphas))
     epsilons = list(dict.fromkeys(epsilons))
@@ -94,39 +95,29 @@ def grid_search(spark: SparkSession, rows: DataFrame, feature_sets: dict, alphas
     set_names = list(feature_sets)
     configs = [(a, e, k, sn) for sn in set_names for a in alphas for e in epsilons for k in folds]
     params = {i: (a, e) for i, (a, e, _, _) in enumerate(configs)}
-    by_split = {k: [i for i, c in enumerate(configs) if c[2] == k] for k in folds}
-    set_of = F.create_map(*[x for i, c in enumerate(configs) for x in (F.lit(i), F.lit(set_names.index(c[3])))])
-    split_models = F.create_map(*[x for k in folds for x in (F.lit(k), F.array(*[F.lit(i) for i in by_split[k]]))])
-
-    def masked(set_idx):
-        vecs = {j: F.array(*[(F.col(f) if f in feature_sets[sn] else F.lit(0.0)).cast("double") for f in all_feats])
-                for j, sn in enumerate(set_names)}
-        out = vecs[len(set_names) - 1]
-        for j in reversed(range(len(set_names) - 1)):
-            out = F.when(set_idx == j, vecs[j]).otherwise(out)
-        return out
+    members = {i: (k, [f in feature_sets[sn] for f in all_feats]) for i, (_, _, k, sn) in enumerate(configs)}
+    features = F.array(*[F.col(f).cast("double") for f in all_feats])
 
     scaled = split_scaled(rows, list(scale_features if scale_features is not None else all_feats), fold_col, folds)
     scaled = scaled.persist()
     try:
         train = scaled.where(F.col(fold_col) != F.col("split")).select(
-            F.explode(F.element_at(split_models, F.col("split"))).alias("model"), *all_feats,
-            F.col(label).alias("y"), (F.col(weight) if weight else F.lit(1.0)).alias("w"))
-        train = train.select("model", masked(F.element_at(set_of, F.col("model"))).alias("x"), "y", "w")
-        fits = fit_huber(spark, train, len(all_feats), params, min_rows=len(all_feats) + 2)
-        coef_rows = [(i, configs[i][2], float(configs[i][0]), float(configs[i][1]), configs[i][3],
-                      set_names.index(configs[i][3]), fits[i].intercept, fits[i].coefficients, fits[i].objective,
-                      bool(fits[i].converged), int(fits[i].rows)) for i in fits]
+            F.col("split").alias("model"), features.alias("x"), F.col(label).alias("y"),
+            (F.col(weight) if weight else F.lit(1.0)).alias("w"))
+        fits = fit_huber(spark, train, len(all_feats), params, min_rows=len(all_feats) + 2, members=members)
+        unfitted = HuberModel(None, None, None, None, 0, 0.0, False)
+        coef_rows = [(i, k, float(a), float(e), sn, f.intercept, f.coefficients, f.objective, f.converged, int(f.rows))
+                     for i, (a, e, k, sn) in enumerate(configs) for f in [fits.get(i, unfitted)]]
         coefs = spark.createDataFrame(coef_rows, "model int, split int, alpha double, epsilon double, "
-                                                 "feature_set string, set_idx int, intercept double, "
+                                                 "feature_set string, intercept double, "
                                                  "coefficients array<double>, objective double, "
                                                  "converged boolean, n_train long")
-        test = scaled.where(F.col(fold_col) == F.col("split")).select("split", *all_feats, F.col(label).alias("y"))
-        scored = test.join(F.broadcast(coefs), "split").withColumn("x", masked(F.col("set_idx"))).withColumn(
+        test = scaled.where(F.col(fold_col) == F.col("split")).select("split", features.alias("x"), F.col(label).alias("y"))
+        scored = test.join(F.broadcast(coefs.where("intercept is not null")), "split").withColumn(
             "pred", F.aggregate(F.zip_with("x", "coefficients", lambda a, b: a * b), F.col("intercept"),
                                 lambda acc, v: acc + v))
         metrics = regression_metrics(scored, keys=("model",), label="y", pred="pred")
-        out = (coefs.drop("coefficients", "intercept", "set_idx").join(metrics, "model", "left")
+        out = (coefs.drop("coefficients", "intercept").join(metrics, "model", "left")
                .withColumnRenamed("split", "fold").withColumnRenamed("n", "n_test"))
         return out.select("alpha", "epsilon", "feature_set", F.col("fold").cast("int"), "n_train",
                           F.col("n_test").cast("long"), "mae", "r2", "rel_mae", "objective", "converged")

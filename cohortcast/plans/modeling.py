@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from ..operators import horizons as hz
 from ..operators import modeling as md
 from ..operators import training as tr
 from ..operators.huber import fit_huber
-from ..sources.model_bank import bank_terms, validate_bank
+from ..session import scratch_path
+from ..sources.model_bank import bank_terms, read_bank, store_bank, validate_bank
 from ..sources.tables import read_table
 from .cohorts import media_cost_daily
 from .features import events, main_accounts
 from .reported import actuals
 
-USER_ALPHAS = (0.01, 0.02, 0.05, 0.05, 0.1)
+USER_ALPHAS = (0.01, 0.02, 0.05, 0.1)
 USER_EPSILONS = (1.2, 1.3, 1.5, 1.7, 2.0, 2.5)
 COHORT_ALPHAS = (0.0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2)
 COHORT_EPSILONS = (1.0, 1.05, 1.1, 1.3, 1.5, 1.7, 2.0, 2.5, 3.0)
@@ -208,8 +211,9 @@ def _user_grid_rows(spark, data_dir, as_of, with_propensity=True):
     folded = md.pairwise_interactions(folded, INTERACTION_BASE)
     sets = {"base": list(config.BASE_FEATURES)}
     if with_propensity:
-        # propensities are fitted once on folds 1-2 (never on the held-out latest fold)
-        folded = _propensities(spark, folded, F.col("fold").isin(1, 2))
+        # each split has propensities fitted without its held-out fold
+        folded = reduce(DataFrame.unionByName, [
+            _propensities(spark, folded, F.col("fold") != k).withColumn("split", F.lit(k)) for k in (1, 2, 3)])
         sets["extended"] = list(config.BASE_FEATURES) + ["payer_propensity", "outlier_propensity"] \
             + tr.interaction_names(INTERACTION_BASE)
     return folded.persist(), sets
@@ -229,10 +233,22 @@ def user_top_fits(spark, data_dir):
     return tr.top_fits(user_grid_search(spark, data_dir))
 
 
-def train_user_bank(spark, data_dir, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
-    """Bank of (available_day, target_day, term, value); unfitted pairs via ``train_user_bank_models``."""
-    models, _ = train_user_bank_models(spark, data_dir, as_of, alpha, epsilon, min_rows)
-    return tr.bank_terms_long(models, ["available_day", "target_day"])
+def train_user_bank(spark, data_dir, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30, bank_path=None):
+    """Fit and store the account bank; its rows as (available_day, target_day, term, value).
+
+    ``bank_path`` defaults to a new folder under the checkpoint folder.
+    """
+    bank_path = bank_path or scratch_path(spark, "user-bank")
+    run_user_bank_training(spark, data_dir, bank_path, as_of, alpha, epsilon, min_rows)
+    return tr.bank_terms_long(read_bank(spark, bank_path), ["available_day", "target_day"])
+
+
+def run_user_bank_training(spark, data_dir, bank_path, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
+    """Store the account bank under ``bank_path``; returns the pairs left unfitted or unconverged, with the reason."""
+    models, unfitted = train_user_bank_models(spark, data_dir, as_of, alpha, epsilon, min_rows)
+    store_bank(models, bank_path)
+    return unfitted.unionByName(models.where(~F.col("converged")).select(
+        "available_day", "target_day", F.lit("not converged").alias("reason")))
 
 
 def train_user_bank_models(spark, data_dir, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
@@ -312,8 +328,13 @@ def train_correction_bank(spark, data_dir):
 
 
 def cohort_correction_training(spark, data_dir, as_of=config.AS_OF):
-    """Fit the 28 correction models and score them in sample: corrected day-28 ROAS beside the reported one."""
-    models, _ = train_correction_bank_models(spark, data_dir, as_of=as_of)
+    """Tune and fit the 28 correction models and score them in sample: corrected day-28 ROAS beside the reported one.
+
+    Where no configuration of the grid could be fitted, the models keep their default parameters.
+    """
+    winner = cohort_leaderboard(spark, data_dir).where("rank = 1 and mae is not null").first()
+    tuned = {"alpha": winner["alpha"], "epsilon": winner["epsilon"]} if winner else {}
+    models, _ = train_correction_bank_models(spark, data_dir, as_of=as_of, **tuned)
     feats, _, recon = _cohort_tables(spark, data_dir)
     sums = md.cohort_prediction_sums(md.account_model_inputs(feats), stored_bank(spark, data_dir, "user"))
     inputs = md.correction_features(recon, sums, 28)

@@ -49,8 +49,10 @@ def write_clean_events(clean: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-def write_quarantine(quarantine: DataFrame, path: str) -> None:
-    quarantine.write.mode("append").parquet(path)
+def write_quarantine(quarantine: DataFrame, path: str, batch: str = "all") -> None:
+    """Write set-aside rows under the name of their batch; a batch that runs again replaces its own rows."""
+    (quarantine.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
 
 
 def read_clean_events(spark, path: str) -> DataFrame:
@@ -58,30 +60,56 @@ def read_clean_events(spark, path: str) -> DataFrame:
     return spark.read.schema(GAME_EVENTS).parquet(path).select(*COLUMNS)
 
 
-def append_new_events(spark, batch: DataFrame, table_path: str) -> None:
-    """Append the batch's events whose uuid the table does not hold yet.
+def append_new_events(spark, events: DataFrame, table_path: str, batch: str) -> None:
+    """Append the events whose uuid the table does not hold yet.
 
-    A repeated delivery has the same event name and date as the original, so
-    only the table partitions the batch touches are read (their list is bounded
-    by event types x dates in the batch).  Replaying a batch adds nothing twice.
+    Copies of an event may differ in name and date, so the uuids of each batch are also kept in a
+    narrow ledger beside the table.  A batch that runs again finds the events it wrote before in the
+    partitions it touches (their list is bounded by event types x dates in the batch), so it adds
+    nothing twice, wherever it stopped.
     """
     import os
 
     from .files import exists
-    batch = batch.persist()
+    ledger = table_path.rstrip("/") + "_uuids"
+    if exists(spark, ledger):
+        others = spark.read.schema("event_uuid string, batch string").parquet(ledger).where(F.col("batch") != batch)
+        events = events.join(others.select("event_uuid"), "event_uuid", "left_anti")
+    events = events.persist()
     try:
-        parts = [(r[0], r[1]) for r in batch.select(*PARTITION_COLUMNS).distinct().collect()]
+        parts = [(r[0], r[1]) for r in events.select(*PARTITION_COLUMNS).distinct().collect()]
         paths = [os.path.join(table_path, f"event_name={n}", f"event_date={d}") for n, d in parts]
         paths = [p for p in paths if exists(spark, p)]
-        new = batch
+        new = events
         if paths:
-            known = (spark.read.option("basePath", table_path).schema(GAME_EVENTS).parquet(*paths)
-                     .select("event_uuid", *PARTITION_COLUMNS))
-            new = batch.join(known, ["event_uuid", *PARTITION_COLUMNS], "left_anti")
+            known = spark.read.option("basePath", table_path).schema(GAME_EVENTS).parquet(*paths).select("event_uuid")
+            new = events.join(known, "event_uuid", "left_anti")
         if parts:
             new.select(*COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
+            (events.select("event_uuid", F.lit(batch).alias("batch")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger))
     finally:
-        batch.unpersist()
+        events.unpersist()
+
+
+def reingest_dates(raw: DataFrame, first: str, last: str, table_path: str, quarantine_path: str) -> None:
+    """Ingest the event dates from ``first`` to ``last`` again from the whole log, replacing only them.
+
+    Running it again changes nothing; a date or event type without events any more is left empty.
+    """
+    clean, quarantine = clean_events(raw)
+    inside = F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    old = read_clean_events(raw.sparkSession, table_path).where(inside).select(*PARTITION_COLUMNS).distinct()
+    new = clean.where(inside).persist()
+    try:
+        gone = old.join(new.select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_anti").collect()
+        write_clean_events(new, table_path)
+        write_quarantine(quarantine.where(inside), quarantine_path, f"{first}_{last}")
+    finally:
+        new.unpersist()
+    for name, date in gone:
+        empty = raw.sparkSession.createDataFrame([], GAME_EVENTS).drop(*PARTITION_COLUMNS)
+        empty.write.mode("overwrite").parquet(f"{table_path}/event_name={name}/event_date={date}")
 
 
 def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: str, mark_path: str,
@@ -110,9 +138,9 @@ def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: s
                           & (F.col("received_time") < F.lit(end).cast("timestamp_ntz")))
         batch = batch.persist()
         clean, quarantine = clean_events(batch)
-        append_new_events(spark, clean, table_path)
+        append_new_events(spark, clean, table_path, f"received-{start.isoformat().replace(':', '')}")
         if not quarantine.isEmpty():
-            write_quarantine(quarantine, quarantine_path)
+            write_quarantine(quarantine, quarantine_path, f"received-{start.isoformat().replace(':', '')}")
         batch.unpersist()
         write_text(spark, mark_path, end.isoformat())
         start = end

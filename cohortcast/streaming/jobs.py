@@ -21,8 +21,8 @@ def event_dedup_stream(spark: SparkSession, stream: DataFrame, table_path: str,
     """Continuously append new valid events (earliest copy per uuid) to the clean partitioned table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean, quarantine = clean_events(batch)
-        append_new_events(spark, clean, table_path)
-        write_quarantine(quarantine, quarantine_path)
+        append_new_events(spark, clean, table_path, f"stream-{batch_id}")
+        write_quarantine(quarantine, quarantine_path, f"stream-{batch_id}")
     return _run(stream, handle, checkpoint_path, available_now)
 
 
