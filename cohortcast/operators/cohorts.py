@@ -110,5 +110,16 @@ def withdrawal_funnel(pairs: DataFrame, cohorts: DataFrame, hot: list | None = N
                     safe_div(F.col("_h"), F.col("_n")).alias("mean_hours"))
 
 
+def roas_comparison(recon: DataFrame, rollup: DataFrame, pred_sums: DataFrame, reported: DataFrame) -> DataFrame:
+    """Three rows per cohort date with reported actuals: reported, predicted and computed day-28 ROAS."""
+    j = (recon.select("cohort_date", "cost").join(reported.select("cohort_date", "rate_28"), "cohort_date")
+         .join(rollup.select("cohort_date", "net28"), "cohort_date")
+         .join(pred_sums.select("cohort_date", "pred_sum"), "cohort_date", "left"))
+    series = {"reported_28": F.col("rate_28"), "predicted_28": safe_div(F.col("pred_sum"), F.col("cost")),
+              "computed_28": safe_div(F.col("net28"), F.col("cost"))}
+    return j.select("cohort_date", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("variable"), value.alias("value")) for name, value in series.items()])))
+
+
 def install_weights(rollup: DataFrame) -> DataFrame:
     return rollup.select("cohort_date", "installs", F.log1p(F.col("installs").cast("double")).alias("weight"))

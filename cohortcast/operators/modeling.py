@@ -42,10 +42,11 @@ def aligned_dot(names, start) -> Column:
     return F.when(F.col("_usable"), total)
 
 
-def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS) -> DataFrame:
+def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS, carry=()) -> DataFrame:
     """One row per account and known day x: base features, p_gain, w_gain and net_x.
 
-    ``features`` needs p1..p7, p_x, w_x, ad_x for the known days, w7, ph6, cp1, cp7.
+    ``features`` needs p1..p7, p_x, w_x, ad_x for the known days, w7, ph6, cp1, cp7.  ``carry``
+    names further columns to keep.
     """
     df = features.withColumns({f"p{k}_diff": F.col(f"p{k}") - F.col(f"p{k - 1}") for k in range(2, 8)})
     per_x = F.array(*[F.struct(F.lit(x).alias("available_day"),
@@ -53,7 +54,7 @@ def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS) -> D
                                (F.col(f"w{x}") - F.col("w7")).alias("w_gain"),
                                (F.col(f"p{x}") - F.col(f"w{x}") + F.col(f"ad{x}")).alias("net_x"))
                       for x in known_days])
-    return df.select("account_id", "cohort_date", *BASE, F.inline(per_x))
+    return df.select("account_id", "cohort_date", *carry, *BASE, F.inline(per_x))
 
 
 def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES) -> DataFrame:
@@ -65,20 +66,20 @@ def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURE
                     "net_x", pred.alias("pred"))
 
 
-def cohort_prediction_sums(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES) -> DataFrame:
-    """Per cohort date and model: installs and the sum of account predictions.
+def cohort_prediction_sums(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES, keys=("cohort_date",)) -> DataFrame:
+    """Per cohort (by default its date) and model: installs and the sum of account predictions.
 
     The models are linear, so the sum over a cohort equals the model applied to
     the cohort's feature sums (plus installs x intercept and the summed net_x):
     accounts are reduced to cohort totals before any model is applied.
     """
-    sums = inputs.groupBy("cohort_date", "available_day").agg(
+    sums = inputs.groupBy(*keys, "available_day").agg(
         F.count(F.lit(1)).alias("installs"), F.sum("net_x").alias("net_x"),
         *[F.sum(n).alias(n) for n in names])
     models = F.broadcast(aligned_bank(bank, names))
     j = sums.join(models, "available_day")
     total = aligned_dot(names, F.col("installs") * F.col("intercept")) + F.col("net_x")
-    return j.select("cohort_date", F.col("available_day").cast("int"), F.col("target_day").cast("int"),
+    return j.select(*keys, F.col("available_day").cast("int"), F.col("target_day").cast("int"),
                     F.col("installs").cast("long"), total.alias("pred_sum"), F.col("net_x").alias("net_x_sum"))
 
 

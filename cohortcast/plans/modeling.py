@@ -113,6 +113,14 @@ def cohort_predicted_vs_actual(spark, data_dir, available_day=7):
                     (F.col("actual") - F.col("corrected_roas_28")).alias("residual"))
 
 
+def roas_comparison_series(spark, data_dir):
+    """Reported, predicted and computed day-28 ROAS per cohort date, in long form for charts."""
+    feats, rollup, recon = _cohort_tables(spark, data_dir)
+    model = stored_bank(spark, data_dir, "user").where("available_day = 7 and target_day = 28")
+    sums = md.cohort_prediction_sums(md.account_model_inputs(feats, (7,)), model)
+    return co.roas_comparison(recon, rollup, sums, actuals(spark, data_dir).where(F.col("channel") == "All"))
+
+
 def correction_training_set(spark, data_dir, min_installs=config.CORRECTION_MIN_INSTALLS):
     feats, _, recon = _cohort_tables(spark, data_dir)
     sums = md.cohort_prediction_sums(md.account_model_inputs(feats, (7,)),

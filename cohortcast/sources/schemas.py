@@ -48,6 +48,16 @@ FORECAST_HISTORY = _struct(
     ("roas_d100_error", D), ("pred_payback", L), ("pb_window_error", D),
 )
 
+REPORT_ARCHIVE = _struct(
+    ("report_date", T.DateType()), ("date", I), ("media_source", S), ("campaign_id", S),
+    *[(f"pred_{k}", D) for k in (14, 28, 56, 63, 70, 77, 84, 91, 98, 100, 105, 112, 119, 126, 133, 140, 147)],
+    ("roas_d100_error", D),
+)
+
+ROAS_ACTUALS = _struct(
+    ("cohort_date", T.DateType()), ("media_source", S), ("campaign_id", S), ("day", I), ("roas", D),
+)
+
 LTV_MODEL_BANK = _struct(
     ("bank", S), ("available_day", I), ("target_day", I), ("features", T.ArrayType(S)),
     ("coefficients", T.ArrayType(D)), ("intercept", D),
@@ -61,5 +71,7 @@ TABLES = {
     "bi_export": BI_EXPORT,
     "roas_error_grid": ROAS_ERROR_GRID,
     "forecast_history": FORECAST_HISTORY,
+    "report_archive": REPORT_ARCHIVE,
+    "roas_actuals": ROAS_ACTUALS,
     "ltv_model_bank": LTV_MODEL_BANK,
 }

@@ -13,7 +13,7 @@ import pytest
 from cohortcast.session import build_session
 
 TABLE_NAMES = ("accounts", "game_events", "media_cost", "cohort_roi", "bi_export", "roas_error_grid",
-               "forecast_history", "ltv_model_bank")
+               "forecast_history", "ltv_model_bank", "report_archive", "roas_actuals")
 
 
 def data_root() -> str:
