@@ -15,7 +15,7 @@ from ..operators import horizons as hz
 from ..operators import modeling as md
 from ..operators import training as tr
 from ..operators.huber import fit_huber
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources.model_bank import bank_terms, read_bank, store_bank, validate_bank
 from ..sources.tables import read_table
 from .cohorts import media_cost_daily
@@ -215,8 +215,8 @@ def outlier_propensity(spark, data_dir, as_of=config.AS_OF):
 
 
 def _user_grid_rows(spark, data_dir, as_of, with_propensity=True):
-    folded = _training_frame(spark, data_dir, as_of)
-    folded = md.pairwise_interactions(folded, INTERACTION_BASE)
+    # Every tree and its statistics read these rows again.
+    folded = stored(md.pairwise_interactions(_training_frame(spark, data_dir, as_of), INTERACTION_BASE), "grid-accounts")
     sets = {"base": list(config.BASE_FEATURES)}
     if with_propensity:
         # each split has propensities fitted without its held-out fold
@@ -224,7 +224,7 @@ def _user_grid_rows(spark, data_dir, as_of, with_propensity=True):
             _propensities(spark, folded, F.col("fold") != k).withColumn("split", F.lit(k)) for k in (1, 2, 3)])
         sets["extended"] = list(config.BASE_FEATURES) + ["payer_propensity", "outlier_propensity"] \
             + tr.interaction_names(INTERACTION_BASE)
-    return folded.persist(), sets
+    return folded, sets
 
 
 def user_grid_search(spark, data_dir, as_of=config.AS_OF, alphas=USER_ALPHAS, epsilons=USER_EPSILONS):

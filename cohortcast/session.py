@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cohortcast",
@@ -55,6 +55,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}/run-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under the checkpoint folder and read back, for steps that read it many times."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """A local file-system path for a ``file:`` URI (or a plain path)."""
     parsed = urlparse(path)
