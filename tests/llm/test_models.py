@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast.llm import lm_scoring
 from cohortcast.llm import token_counts as tc
 from cohortcast.llm.lm_scoring import cross_entropy_difference
 from cohortcast.llm.toxicity import fit_severity, score_severity
@@ -15,12 +16,13 @@ from cohortcast.llm.toxicity import fit_severity, score_severity
 from .odd_rows import ROWS, no_documents, odd_documents
 
 
-def test_losses_equal_a_plain_bigram_model(spark):
+def test_losses_equal_a_plain_bigram_model(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 100)  # so that few documents make many chunks and ranges
     rng = random.Random(7)
     docs = [(k, " ".join(rng.choice("abcde" if k % 2 else "defgh") for _ in range(rng.randrange(0, 30)))) for k in range(40)]
     out = cross_entropy_difference(spark.createDataFrame(docs, "doc_id int, text string"), F.col("doc_id") % 4 == 1).collect()
     pairs = lambda text: list(zip(["<s>", *text.split()], text.split()))
-    slots = 1 << 20
+    vocabulary = len({w for _, t in docs for w in t.split()})
     models = {name: [p for k, t in docs if name == "all" or k % 4 == 1 for p in pairs(t)] for name in ("all", "target")}
     for r in out:
         for name, loss in (("target", r.target_loss), ("all", r.background_loss)):
@@ -30,9 +32,9 @@ def test_losses_equal_a_plain_bigram_model(spark):
             total = len(models["target"])
             losses = []
             for b, w in pairs(r.text):
-                alone = (max(words[w] - own, 0) * scale + 0.01) / (total + 0.01 * slots)
+                alone = (max(words[w] - own, 0) * scale + 0.01) / (total + 0.01 * vocabulary)
                 losses.append(-math.log((max(both[b, w] - own, 0) * scale + 2 * alone) / (max(before[b] - own, 0) * scale + 2)))
-            assert loss == (pytest.approx(sum(losses) / len(losses), rel=1e-4) if losses else None)
+            assert loss == (pytest.approx(sum(losses) / len(losses), rel=1e-9) if losses else None)
     good = [r.loss_difference for r in out if r.doc_id % 2 and r.n_scored_words > 5]
     bad = [r.loss_difference for r in out if not r.doc_id % 2 and r.n_scored_words > 5]
     assert max(good) < min(bad)
