@@ -52,7 +52,9 @@ def withdrawal_pairs(events: DataFrame) -> DataFrame:
                     F.col("event_time").alias("success_time"),
                     (F.col("amount") - F.col("withdraw_fee")).alias("success_net"),
                     F.col("amount").alias("success_gross"))
-    joined = a.join(s, a["withdraw_id"] == s["_sid"], "left")
+    # Applications without an id match nothing; keys of their own spread them over the tasks.
+    key = F.coalesce(F.concat(F.lit("id "), a["withdraw_id"]), F.concat(F.lit("none "), a["apply_uuid"]))
+    joined = a.join(s, key == F.concat(F.lit("id "), s["_sid"]), "left")
     return joined.select("apply_uuid", "success_uuid", "account_id", "withdraw_id", "apply_time", "apply_net",
                          "success_time", "success_net", "success_gross", "apply_gross")
 

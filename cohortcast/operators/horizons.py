@@ -24,11 +24,14 @@ from .events import event_scan, kind_rows, valid_payment_rows, withdrawal_pairs
 from .joins import hot_keys, join_split_hot
 
 PAY, AD, WD, CUR = "pay", "ad", "wd", "cur"
+#: The event whose account each kind of ledger row belongs to.
+EVENT_OF = {PAY: "order_pay", AD: "ad_done", WD: "withdraw_apply", CUR: "currency_change"}
 
 
-def event_hot_accounts(events: DataFrame) -> list:
-    """Accounts owning a large share of dated events (found from the account column alone)."""
-    return hot_keys(events.where(F.col("event_date").isNotNull()).select("account_id"), "account_id")
+def event_hot_accounts(events: DataFrame, names) -> list:
+    """Accounts owning a large share of the dated events of the given types."""
+    joined = events.where(F.col("event_date").isNotNull() & F.col("event_name").isin(*names))
+    return hot_keys(joined.select("account_id"), "account_id")
 
 
 def ledger(events: DataFrame, kinds) -> DataFrame:
@@ -128,7 +131,7 @@ def user_features(cohorts: DataFrame, events: DataFrame, families: dict, hot: li
     signed sum per horizon.  ``extra`` names columns of ``cohorts`` to carry along.
     """
     if hot is None:
-        hot = event_hot_accounts(events)
+        hot = event_hot_accounts(events, sorted(EVENT_OF[k] for k in _kinds(families)))
     facts = aged(ledger(events, _kinds(families)), cohorts, hot=hot)
     exprs = measures(families)
     agg = facts.groupBy("account_id").agg(*exprs)
@@ -170,7 +173,7 @@ def distinct_games(cohorts: DataFrame, events: DataFrame, days=config.GAME_DAYS,
     at most one row per game and account.
     """
     if hot is None:
-        hot = event_hot_accounts(events)
+        hot = event_hot_accounts(events, ["game_start"])
     games = event_scan(events, "game_start", ["event_uuid", "account_id", "event_time", "game_id"]) \
         .where(F.col("game_id").isNotNull())
     facts = aged(games, cohorts, ts="event_time", hot=hot).where(F.col("age_day") <= window_days - 1)

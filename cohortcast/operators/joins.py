@@ -12,16 +12,17 @@ way; only the physical path differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the fact rows.  There can be
-# at most 1/HOT_SHARE such keys, which bounds the broadcast side.
-HOT_SHARE = 0.02
+def average_partition(spark: SparkSession) -> float:
+    """The share of all rows that one shuffle partition holds on average."""
+    return 1 / max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows (at most ``1/share`` keys)."""
+def hot_keys(facts: DataFrame, key: str, share: float | None = None) -> list:
+    """Keys holding at least ``share`` of the rows (at most ``1/share`` keys), by default an average partition."""
+    share = share or average_partition(facts.sparkSession)
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     rows = counts.where(F.col("_n") >= total * F.lit(share)).select(key).limit(int(1 / share) + 1).collect()
@@ -29,7 +30,7 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def join_split_hot(facts: DataFrame, dim: DataFrame, key: str, hot: list | None = None,
-                   share: float = HOT_SHARE, how: str = "inner") -> DataFrame:
+                   share: float | None = None, how: str = "inner") -> DataFrame:
     """Inner or left join of ``facts`` with ``dim`` (unique on ``key``), hot keys joined by broadcast.
 
     ``hot`` may be given to skip detection (e.g. when several joins share one fact table).

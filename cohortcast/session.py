@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +34,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this names shared storage and is used as given.  Only when it
-    is unset (a local run) a fresh local folder is created and registered.
+    On a cluster this names shared storage and is used as given; without it, a
+    cluster's executors would each write to a disk of their own, so that is an
+    error.  A local run without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="cohortcast-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
@@ -60,9 +62,3 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def local_path(path: str) -> str:
-    """A local file-system path for a ``file:`` URI (or a plain path)."""
-    parsed = urlparse(path)
-    return parsed.path if parsed.scheme == "file" else path

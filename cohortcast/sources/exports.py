@@ -18,16 +18,16 @@ def write_json_lines(df: DataFrame, path: str, header: str | None = None) -> Non
     head.unionByName(body).write.mode("overwrite").text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType):
-    """(rows, skipped): rows parsed with the declared schema; the header and malformed lines are skipped.
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, header: str | None = None):
+    """(rows, skipped): rows parsed with the declared schema, and the number of malformed lines left out.
 
-    Lines that are not a JSON object of the schema land in a corrupt-record
-    column and are counted instead of read.
+    A line is malformed if it is not a JSON object of the schema.  The header (default: the schema's
+    column names) and blank lines are neither rows nor malformed.
     """
+    header = header if header is not None else ",".join(schema.names)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
-    raw = raw.persist()
-    skipped = raw.where(F.col(CORRUPT).isNotNull()).count()
-    rows = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    return rows, skipped
+    lines = spark.read.text(path).where((F.trim("value") != "") & (F.col("value") != header))
+    parsed = lines.select(F.from_json("value", with_corrupt, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("row")).select("row.*")
+    skipped = parsed.where(F.col(CORRUPT).isNotNull()).count()
+    return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT), skipped
