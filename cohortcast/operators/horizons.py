@@ -55,9 +55,12 @@ def ledger(events: DataFrame, kinds) -> DataFrame:
     return out
 
 
-def aged(facts: DataFrame, cohorts: DataFrame, ts: str = "ts", hot: list | None = None) -> DataFrame:
-    """Facts of the given accounts strictly after registration, with whole elapsed days/hours/minutes."""
-    dim = cohorts.select("account_id", "register_time")
+def aged(facts: DataFrame, cohorts: DataFrame, ts: str = "ts", hot: list | None = None, extra=()) -> DataFrame:
+    """Facts of the given accounts strictly after registration, with whole elapsed days/hours/minutes.
+
+    ``extra`` names columns of ``cohorts`` to carry along.
+    """
+    dim = cohorts.select("account_id", "register_time", *extra)
     joined = join_split_hot(facts, dim, "account_id", hot)
     us = elapsed_micros("register_time", ts)
     return (joined.withColumn("_us", us).where(F.col("_us") > 0)

@@ -70,7 +70,9 @@ def campaign_cohort_roas(spark, data_dir):
 
 
 def withdrawal_funnel(spark, data_dir):
-    return co.withdrawal_funnel(withdrawal_pairs(events(spark, data_dir)), main_accounts(spark, data_dir))
+    log = events(spark, data_dir)
+    return co.withdrawal_funnel(withdrawal_pairs(log), main_accounts(spark, data_dir),
+                                hz.event_hot_accounts(log, ["withdraw_apply"]))
 
 
 def _increments(spark, data_dir):
@@ -98,10 +100,9 @@ def top_spenders(spark, data_dir):
 
 def counted_payments(spark, data_dir):
     """Valid payments of main accounts strictly after registration, with the cohort date."""
-    accounts = main_accounts(spark, data_dir)
-    pays = valid_payment_rows(events(spark, data_dir))
-    aged = hz.aged(pays, accounts, ts="event_time")
-    return aged.join(accounts.select("account_id", "cohort_date"), "account_id")
+    log = events(spark, data_dir)
+    return hz.aged(valid_payment_rows(log), main_accounts(spark, data_dir), ts="event_time",
+                   hot=hz.event_hot_accounts(log, ["order_pay"]), extra=["cohort_date"])
 
 
 def approx_distinct_payers(spark, data_dir):
