@@ -9,14 +9,20 @@ A shingle stops as soon as its next arrival comes later than all registers' firs
 Equal texts are merged first.  Texts that agree on a band of registers are candidates.  Groups of
 candidates are then compared shingle by shingle: texts are linked if they share 0.8 or more of the
 shingles that either has.  The weights steer only the search, towards shingles that say more.
+
+A group too large for one task is compared in blocks first, which joins dense copies cheaply.  What
+the blocks separate is found by rare shingles: two texts that share 0.8 of their shingles share one
+of the rarest fifth of each, so every pair of texts with such a shingle in common is compared.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -30,8 +36,10 @@ SHINGLE = 5
 REGISTERS, BANDS, BAND = 128, 24, 4
 #: Candidates whose signatures agree on less are not compared; the sketch's error is about 0.06.
 SKETCH_SIMILARITY = 0.5
-#: Texts of one candidate group that a task compares at a time, and how many of them it takes along.
-GROUP, OVERLAP = 4096, 1024
+#: Texts of one candidate group that a task compares at a time; a quarter of them is taken along to the next block.
+GROUP = 4096
+#: Slots in which shingles are counted to order them by rarity; any order finds all pairs, a good one tries fewer.
+SLOT_BITS = 20
 _ROW_BITS = np.uint64(14)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,7 +109,7 @@ def signed(texts: pa.Array) -> pa.Array:
                                       mask=pa.array(empty))
 
 
-def by_group(batches: Iterator[pa.RecordBatch], key: str, size: int = GROUP, overlap: int = OVERLAP) -> Iterator[pa.Table]:
+def by_group(batches: Iterator[pa.RecordBatch], key: str, size: int, overlap: int = 0) -> Iterator[pa.Table]:
     """Tables of whole groups from rows sorted by ``key``.
 
     A group of more than ``size`` rows comes in several tables that share ``overlap`` rows.
@@ -155,31 +163,52 @@ def link(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple
     return links
 
 
-def _link_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between texts of one band whose sketches agree well enough."""
+def _link_bands(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between texts of one band whose sketches agree well enough.
+
+    A band of more than ``size`` texts, or one that may go on in another task, is not compared: all
+    its texts are linked to a node that stands for the band.
+    """
     most = int(REGISTERS * (1 - SKETCH_SIMILARITY) / 2)
-    for table in by_group(batches, "band"):
+    far = lambda a, b: np.bitwise_count(a ^ b).sum(-1)
+
+    def links(table: pa.Table, before: int | None, after: int | None) -> pa.RecordBatch:
         keys, nodes = table["band"].to_numpy(), table["node"].to_numpy()
         sketch = np.stack((table["s0"].to_numpy(), table["s1"].to_numpy()), 1).view(np.uint64)
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         sizes = np.diff(np.append(starts, len(keys)))
-        far = lambda a, b: np.bitwise_count(a ^ b).sum(-1)
-        twos = starts[sizes == 2]
+        split = np.zeros(len(starts), bool)
+        split[0] = before is None or before == keys[0]
+        split[-1] |= after is None or after == keys[-1]
+        whole = np.flatnonzero(np.repeat(split, sizes))
+        twos = starts[(sizes == 2) & ~split]
         twos = twos[far(sketch[twos], sketch[twos + 1]) <= most]
-        a, b = [twos], [twos + 1]
-        for start, n in zip(starts[sizes > 2], sizes[sizes > 2]):
+        a, b = [nodes[whole], nodes[twos]], [mix(keys[whole].view(np.uint64)).view(np.int64), nodes[twos + 1]]
+        for start, n in zip(starts[(sizes > 2) & ~split], sizes[(sizes > 2) & ~split]):
             own = sketch[start:start + n]
-            links = np.array(link(n, lambda i, others: far(own[i], own[others]) <= most), np.int64).reshape(-1, 2)
-            a.append(links[:, 0] + start)
-            b.append(links[:, 1] + start)
-        yield pa.RecordBatch.from_pydict({"a": nodes[np.concatenate(a)], "b": nodes[np.concatenate(b)]})
+            found = np.array(link(n, lambda i, others: far(own[i], own[others]) <= most), np.int64).reshape(-1, 2)
+            a.append(nodes[found[:, 0] + start])
+            b.append(nodes[found[:, 1] + start])
+        return pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = table = None
+        for following in by_group(batches, "band", size):
+            if table is not None:
+                yield links(table, before, following["band"][0].as_py())
+                before = table["band"][-1].as_py()
+            table = following
+        if table is not None:
+            yield links(table, before, None)
 
-def _link_texts(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    return run
+
+
+def _link_texts(threshold: float, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between texts of one candidate group whose exact similarity reaches ``threshold``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in by_group(batches, "part"):
+        for table in by_group(batches, "part", size, size // 4):
             keys, nodes = table["part"].to_numpy(), table["node"].to_numpy()
             starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
             found, first = [[], []], 0
@@ -217,6 +246,111 @@ def _link_texts(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
+def _slot(items: np.ndarray) -> np.ndarray:
+    return (mix(items) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles per slot."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for _, items, _, _ in shingles(batch["text"]):
+            counts += np.bincount(_slot(items), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"slot": used, "n": counts[used]})
+
+
+def _rare_shingles(threshold: float, counts: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest shingles of each text, as many as it takes to share one with every text that is similar enough.
+
+    ``total`` is the number of the text's shingles and ``rest`` how many are at least as common as this one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, classes, first = batch["node"].to_numpy(), batch["class"].to_numpy(), 0
+            for rows, items, _, n in shingles(batch["text"]):
+                order = np.lexsort((items, counts.value[_slot(items)], rows))
+                rows, items = rows[order], items[order]
+                total = np.bincount(rows, minlength=n)
+                rest = np.cumsum(total)[rows] - np.arange(len(rows))
+                rare = rest >= threshold * total[rows] - 1e-6
+                of = rows[rare] + first
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": items[rare].view(np.int64), "node": nodes[of], "class": classes[of],
+                    "total": total[rows[rare]], "rest": rest[rare]})
+                first += n
+
+    return run
+
+
+def _pairs(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of texts of different classes that share a rare shingle and can still be similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            if held is None or not held.num_rows:
+                continue
+            shingle, cell, node, of, total, rest = (held[c].to_numpy() for c in ("shingle", "cell", "node", "class", "total", "rest"))
+            new = np.flatnonzero((shingle[1:] != shingle[:-1]) | (cell[1:] != cell[:-1])) + 1
+            stop = len(node) if batch is None else int(new[-1]) if len(new) else 0
+            group = np.zeros(len(node), np.int64)
+            group[new] = 1
+            group = np.cumsum(group)[:stop]
+            at, step = np.arange(stop), 1
+            while len(at := at[at + step < stop]) and len(at := at[group[at] == group[at + step]]):
+                to = at + step
+                near = (of[at] != of[to]) & (np.minimum(rest[at], rest[to]) >= threshold / (1 + threshold) * (total[at] + total[to]) - 1e-6)
+                if near.any():
+                    a, b = node[at[near]], node[to[near]]
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                step += 1
+            held = held.slice(stop)
+
+    return run
+
+
+def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs whose texts ``text`` and ``other`` share enough shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.chunked_array([batch["text"], batch["other"]]).combine_chunks()
+            sets = []
+            for rows, items, _, n in shingles(texts):
+                sets += np.split(items, np.searchsorted(rows, np.arange(1, n)))
+            n = batch.num_rows
+            shared = [len(np.intersect1d(sets[k], sets[n + k], assume_unique=True)) for k in range(n)]
+            near = [s >= (threshold - 1e-9) * (len(sets[k]) + len(sets[n + k]) - s) for k, s in enumerate(shared)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return run
+
+
+def _links_between_blocks(texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Links (a, b) between all similar texts (node, class, text) of different classes."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    slots = texts.select("text").mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    rare = stored(texts.mapInArrow(_rare_shingles(threshold, texts.sparkSession.sparkContext.broadcast(counts)),
+                                   "shingle bigint, node bigint, class bigint, total bigint, rest bigint"), "rare-shingles")
+    shared = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    shared = shared.where("low <> high").select(F.col("shingle").alias("key"), F.ceil(F.col("n") * 2 / size).alias("parts"))
+    # The texts of a frequent shingle are dealt to parts, and each two parts meet in a cell of their own.
+    own = F.pmod("node", "parts")
+    cells = F.when(F.col("parts") <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: F.least(own, k) * F.col("parts") + F.greatest(own, k)))
+    met = rare.join(shared, F.col("shingle") == F.col("key")).select("shingle", F.explode(cells).alias("cell"), "node", "class", "total", "rest")
+    pairs = stored(met.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell").mapInArrow(
+        _pairs(threshold), "a bigint, b bigint").distinct(), "pairs")
+    one, other = texts.select(F.col("node").alias("n1"), "text"), texts.select(F.col("node").alias("n2"), F.col("text").alias("other"))
+    return pairs.join(one, F.col("a") == F.col("n1")).join(other, F.col("b") == F.col("n2")).select("a", "b", "text", "other").mapInArrow(
+        _similar(threshold), "a bigint, b bigint")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """(doc_id, node, class_id, class_size) for every row of ``docs``.
 
@@ -232,12 +366,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.min("doc_id").alias("doc_id"), F.first("signed").alias("signed"))
     bands = distinct.select("node", F.explode("signed.bands").alias("band"), "signed.s0", "signed.s1")
     candidates = stored(bands.repartitionByRange("band", "s0", "s1").sortWithinPartitions("band", "s0", "s1").mapInArrow(
-        _link_bands, "a bigint, b bigint").distinct(), "candidates")
+        _link_bands(GROUP), "a bigint, b bigint").distinct(), "candidates")
     groups = connected_components(candidates)
-    # A group that one task can compare stays in one place; a larger one is compared in the order of its sketches.
+    # A group that one task can compare stays in one place; a larger one is first compared in the order of its sketches.
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).withColumnRenamed("component", "of")
     placed = (groups.join(sizes, F.col("component") == F.col("of")).join(distinct, "node")
-              .select("node", "doc_id", F.col("component").alias("part"), F.explode(F.when(
+              .select("node", "doc_id", F.col("component").alias("part"), (F.col("size") > GROUP).alias("large"), F.explode(F.when(
                   F.col("size") <= GROUP, F.array(F.lit(0).cast("long"))).otherwise(F.array("signed.s0", "signed.s1"))).alias("place")))
     placed = stored(placed, "groups")
     bodies = docs.select(F.col(doc_id).alias("id"), body.alias("text")).withColumn("key", F.xxhash64("text"))
@@ -245,8 +379,16 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     compared = bodies.join(placed.hint("merge"), (F.col("key") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id"))).select(
         "part", "place", "node", "text")
     links = compared.repartitionByRange("part", "place").sortWithinPartitions("part", "place").mapInArrow(
-        _link_texts(threshold), "a bigint, b bigint")
+        _link_texts(threshold, GROUP), "a bigint, b bigint")
     classes = connected_components(links)
+    large = placed.where("large").select("node", "doc_id").distinct()
+    if not large.isEmpty():
+        large = large.join(classes.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
+            "node", "doc_id", F.coalesce("component", "node").alias("class"))
+        apart = stored(bodies.join(large.hint("merge"), (F.col("key") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id"))).select(
+            "node", "class", "text").dropDuplicates(["node"]), "large-groups")
+        more = _links_between_blocks(apart, threshold, GROUP)
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = texts.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     totals = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(totals, "component").select("doc_id", "node", "class_id", "class_size")

@@ -69,6 +69,24 @@ def test_groups_larger_than_one_comparison(spark, monkeypatch):
     assert {r.class_id for r in found} == {0} and {r.class_size for r in found} == {300}
 
 
+def test_pairs_among_many_pages_of_one_template(spark, monkeypatch):
+    rng = random.Random(3)
+    template = [f"t{k}" for k in range(150)]
+    texts = []
+    for page in range(300):
+        own = [f"p{page}x{k}" for k in range(45)]
+        texts.append(" ".join(template + own))
+        own[rng.randrange(45)] = "edited"
+        own[rng.randrange(45)] = "again"
+        texts.append(" ".join(template + own))
+    rng.shuffle(texts)
+    monkeypatch.setattr(nd, "GROUP", 32)
+    found = nd.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    expected = expected_classes(texts)
+    assert len(set(expected.values())) == 300
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     items, weights = rng.integers(1, 1 << 50, 300).astype(np.uint64), rng.uniform(1, 9, 300)
