@@ -24,6 +24,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of a bank account number by country.
+_IBAN_LENGTHS = {country: int(n) for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])\(?0?[0-9]{2,4}\)?(?:[ -][0-9]{2,4}){2,4}(?![0-9A-Za-z]|[.-][0-9])")
 
 #: Confidence of a confirmed span without any context.
@@ -65,6 +71,22 @@ def _emails(text: str):
             yield start, free
 
 
+def _accounts(text: str):
+    """Bank account numbers; words in capitals that follow a number are not part of it."""
+    m = _IBAN.search(text)
+    while m:
+        proposed, at = m.group(), m.start() + 1
+        ends = [len(proposed), *(k for k in range(len(proposed) - 1, 0, -1) if proposed[k] == " ")]
+        sizes = {end: end - proposed.count(" ", 0, end) for end in ends}
+        prescribed = _IBAN_LENGTHS.get(proposed[:2])
+        for end in ends:
+            if (sizes[end] == prescribed if prescribed else 15 <= sizes[end] <= 34) and mod97(proposed[:end].replace(" ", "")):
+                at = m.start() + end
+                yield m.start(), at
+                break
+        m = _IBAN.search(text, at)
+
+
 def _proposals(text: str):
     """(kind, start, end) of the confirmed spans of every kind."""
     for start, end in _emails(text) if "@" in text else ():
@@ -81,10 +103,8 @@ def _proposals(text: str):
     for m in _PHONE.finditer(text) if "+" in text else ():
         if 10 <= sum(c.isdigit() for c in m.group()) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        account = m.group().replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _LOCAL_PHONE.finditer(text):
         if 8 <= sum(c.isdigit() for c in m.group()) <= 12:
             yield "local_phone", *m.span()

@@ -49,3 +49,12 @@ def test_odd_rows(spark):
     assert find_personal_data(no_documents(spark)).count() == 0
     masked = mask_personal_data(spark.createDataFrame([("mail me@site.org now",), (None,), ("",)], "text string"))
     assert [r.text for r in masked.collect()] == ["mail <email> now", None, ""]
+
+
+def test_account_numbers_before_words_in_capitals():
+    # Account numbers from public format examples, in sentences made up for the test.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"):
+        for after in (" BIC COBADEFFXXX", " BIC", "", ", please", " DE89 3704 0044 0532 0130 00"):
+            text = f"Pay to IBAN {number}{after}"
+            found = [text[s:e] for kind, s, e, _ in find_spans(text) if kind == "iban"]
+            assert found == [number] + [after.strip()] * after.startswith(" DE")
