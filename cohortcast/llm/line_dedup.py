@@ -1,7 +1,7 @@
 """Boilerplate lines per site: drop the lines that stand on too large a share of a site's pages.
 
-Pages are counted by their body, taken as their longest line: copies and versions of one page
-count once, so a page that was crawled a thousand times does not turn its own text into boilerplate.
+Pages are counted by their whole text: exact copies of one page count once, so a page that was
+crawled a thousand times does not turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     """
     trimmed = F.filter(F.transform(_lines(F.col(text)), lambda line: F.trim(line)), lambda line: line != "")
     pages = docs.select(F.col(host).alias("host"), trimmed.alias("lines")).where(F.size("lines") > 0).select(
-        "host", F.xxhash64(F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line)))).alias("body"),
+        "host", F.xxhash64("lines").alias("body"),
         F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines"))
     totals = pages.select("host", "body").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return (pages.select("host", "body", F.explode("lines").alias("line")).distinct()

@@ -14,10 +14,9 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     rows += [(2000 + k, "A page that was crawled again and again.\nIts second line.", "big") for k in range(80)]
     held, bodies = defaultdict(set), defaultdict(set)
     for _, text, host in rows:
-        body = max(text.split("\n"), key=lambda line: (len(line), line))
-        bodies[host].add(body)
+        bodies[host].add(text)
         for line in text.split("\n"):
-            held[host, line].add(body)
+            held[host, line].add(text)
     out = {r.doc_id: r for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
     for doc_id, text, host in rows:
         kept = [x for x in text.split("\n") if not (len(held[host, x]) >= 5 and len(held[host, x]) > 0.05 * len(bodies[host]))]
@@ -25,6 +24,13 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert out[2000].n_dropped_lines == 0 and out[1].n_dropped_lines == 1
 
 
+def test_boilerplate_may_be_the_longest_line(spark):
+    licence = "This page may be copied and changed under the terms of the licence. " * 5
+    rows = [(k, f"Story {k}.\n{licence}\nHome", "host") for k in range(50)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in out} == {k: f"Story {k}." for k in range(50)}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     out = drop_boilerplate(docs)
