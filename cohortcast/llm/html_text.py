@@ -4,7 +4,8 @@ A streaming parser turns a page into lines, one per block element, with their te
 number of tags.  The text-to-tag ratio of the lines is smoothed with a Gaussian; lines above a
 threshold form the content clusters.  The smallest element that holds nearly all of their text is
 the content region.  Every line in it counts, short ones too, except those in navigation, notices,
-forms and other parts that are not the article.
+forms and other parts that are not the article.  Without an article element, content clusters beside
+the region are added, each with the smallest element around it.
 """
 
 from __future__ import annotations
@@ -157,11 +158,21 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
                 held[i] = held.get(i, 0.0) + size
     enough = [i for i, size in held.items() if size >= share * held[0]]
     region = max([i for i in enough if i in parser.articles] or enough)  # ids grow inwards along a path
-    inside = [k for k, line in enumerate(lines) if region in line[2]]
-    first = inside[0]
-    while first and lines[first - 1][3]:  # the title often stands just before the body
-        first -= 1
-    return " ".join(lines[k][0] for k in [*range(first, inside[0]), *inside])
+    regions, chosen = {region}, set()
+    if region not in parser.articles:
+        around = next(line[2] for line in lines if region in line[2])
+        for k in np.flatnonzero(dense):
+            beside = [i for i in lines[k][2] if i not in around]
+            if region not in lines[k][2] and beside:
+                regions.add(max(i for i in beside if held[i] == held[beside[0]]))
+            elif region not in lines[k][2]:
+                chosen.add(int(k))
+    chosen.update(k for k, line in enumerate(lines) if regions.intersection(line[2]))
+    for k in sorted(chosen):
+        while k and lines[k - 1][3] and k - 1 not in chosen:  # a title often stands just before its text
+            k -= 1
+            chosen.add(k)
+    return " ".join(lines[k][0] for k in sorted(chosen))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0, share: float = 0.9) -> DataFrame:

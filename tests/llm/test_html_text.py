@@ -36,3 +36,10 @@ def test_odd_pages(spark):
     assert len(out) == len(rows) and all(r.text is not None and r.n_chars == len(r.text) for r in out)
     assert [r.text for r in out if r.page_id < 4] == ["", "", ""] and [r.text for r in out if r.page_id == 4] == ["deep"] * 2
     assert extract_main_text(pages.where("page_id > 9")).count() == 0
+
+
+def test_article_in_two_unequal_parts():
+    long, short = ["A sentence of the long first part of the story. " * 4] * 12, ["The end of the story, told in a part of its own. " * 4]
+    part = lambda texts: "<div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>"
+    page = f"<body><div><a>Home</a></div>{part(long)}<h2>The end</h2>{part(short)}</body>"
+    assert main_text(page) == " ".join(" ".join([*long, "The end", *short]).split())
