@@ -45,8 +45,10 @@ CLOSES_P = frozenset("""address article aside blockquote details div dl fieldset
 #: An open element of the first kind ends where one of its own kind starts, within the listed parents.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",),
             "option": ("select",)}
+#: Share of a page's dense text that a part around an article element must hold to count as content.
+MOST = 0.5
 #: Whether text in an element is read; an article or main element lifts only the weaker ban.
-READ, WRAPPED, BANNED = 0, 1, 2
+READ, WRAPPED, BANNED, NEVER = 0, 1, 2, 3
 _PART = re.compile(r"[a-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -63,10 +65,18 @@ def is_marked(attributes: list) -> bool:
     return False
 
 
+def is_hidden(attributes: list) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes)
+
+
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, ids of the enclosing regions, is a heading), without the parts never read."""
+    """Collects lines as (text, tags, ids of the enclosing regions, is a heading), without the parts never read.
+
+    Elements in ``content`` are read although their name or kind speaks against them.  With
+    ``doubtful``, all such elements are read, and ``doubts`` has the ids of those around each line.
+    """
 
-    def __init__(self):
+    def __init__(self, content: frozenset = frozenset(), doubtful: bool = False):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int]] = [("", 0, READ)]
         self.lines: list[tuple[str, int, tuple, bool]] = []
@@ -74,6 +84,10 @@ class _Lines(HTMLParser):
         self.tags = 0
         self.made = 0
         self.articles: set[int] = set()
+        self.content, self.doubtful = content, doubtful
+        self.doubted: set[int] = set()
+        self.doubts: list[set[int]] = []
+        self.unread = 0
 
     def end_line(self):
         text = " ".join("".join(self.parts).split())
@@ -81,6 +95,8 @@ class _Lines(HTMLParser):
             path = tuple(i for tag, i, _ in self.open if not tag or tag in REGIONS)
             self.lines.append((text, self.tags, path, any(tag in HEADINGS for tag, _, _ in self.open)))
             self.tags = 0
+            if self.doubtful:
+                self.doubts.append({i for _, i, _ in self.open if i in self.doubted or i in self.articles})
         self.parts.clear()
 
     def handle_starttag(self, tag, attributes):
@@ -99,10 +115,13 @@ class _Lines(HTMLParser):
         if tag == "article" or tag == "main":
             self.articles.add(self.made)
         state = self.open[-1][2]
-        if tag not in ("html", "body") and is_marked(attributes) or tag in UNREAD and tag not in WRAPPERS:
-            state = BANNED
-        elif tag in WRAPPERS:
-            state = max(state, WRAPPED)
+        marked = tag not in ("html", "body") and is_marked(attributes)
+        if tag in UNREAD and tag not in WRAPPERS or marked and is_hidden(attributes):
+            state = NEVER
+        elif marked or tag in WRAPPERS:
+            self.doubted.add(self.made)
+            if not self.doubtful and self.made not in self.content:
+                state = max(state, BANNED if marked else WRAPPED)
         elif tag in ("article", "main") and state == WRAPPED:
             state = READ
         self.open.append((tag, self.made, state))
@@ -128,6 +147,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if self.open[-1][2] == READ:
             self.parts.append(data)
+        elif self.open[-1][2] != NEVER:
+            self.unread += len(data.strip())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -137,20 +158,58 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(np.pad(values, radius, "edge"), kernel / kernel.sum(), "valid")
 
 
+def _parsed(html: str, **options) -> _Lines:
+    parser = _Lines(**options)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
+
+
+def _dense(lines: list, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the lines, and which of them belong to content clusters."""
+    sizes = np.array([len(line[0]) for line in lines], float)
+    density = smooth(sizes / np.array([max(1, line[1]) for line in lines]), sigma)
+    return sizes, density >= min(density.std(), density.max())
+
+
+def _content_in_doubt(html: str, has_article: bool, sigma: float, share: float) -> frozenset:
+    """Elements that hold the main content although their name or kind speaks against it.
+
+    That takes most of the dense text around an article element, or nearly all of it on a page that
+    shows no article element elsewhere.
+    """
+    parser = _parsed(html, doubtful=True)
+    if not parser.lines:
+        return frozenset()
+    sizes, dense = _dense(parser.lines, sigma)
+    held: dict[int, float] = {}
+    in_article: dict[int, float] = {}
+    for around, size in zip(parser.doubts, sizes * dense):
+        articles = [i for i in around if i in parser.articles and i not in parser.doubted]
+        for i in around & parser.doubted:
+            held[i] = held.get(i, 0.0) + size
+            if articles and max(articles) > i:
+                in_article[i] = in_article.get(i, 0.0) + size
+    total = (sizes * dense).sum()
+    return frozenset(i for i, size in held.items() if in_article.get(i, 0.0) > MOST * total
+                     or not has_article and size >= share * total)
+
+
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
     """The article of one page: its blocks in page order, joined by one space."""
     if not html:
         return ""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
+    parser = _parsed(html)
+    if parser.unread > sum(len(line[0]) for line in parser.lines):
+        has_article = any(parser.articles.intersection(line[2]) for line in parser.lines)
+        content = _content_in_doubt(html, has_article, sigma, share)
+        if content:
+            parser = _parsed(html, content=content)
     lines = parser.lines
     if not lines:
         return ""
-    sizes = np.array([len(line[0]) for line in lines], float)
-    density = smooth(sizes / np.array([max(1, line[1]) for line in lines]), sigma)
-    dense = density >= min(density.std(), density.max())
+    sizes, dense = _dense(lines, sigma)
     held: dict[int, float] = {}
     for line, size, chosen in zip(lines, sizes, dense):
         if chosen:

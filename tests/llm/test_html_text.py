@@ -43,3 +43,14 @@ def test_article_in_two_unequal_parts():
     part = lambda texts: "<div>" + "".join(f"<p>{t}</p>" for t in texts) + "</div>"
     page = f"<body><div><a>Home</a></div>{part(long)}<h2>The end</h2>{part(short)}</body>"
     assert main_text(page) == " ".join(" ".join([*long, "The end", *short]).split())
+
+
+def test_wrappers_named_like_other_parts():
+    story = ["A sentence of the story that goes on for a while. " * 4] * 5
+    body = "".join(f"<p>{t}</p>" for t in story)
+    menu, side = "<div><a>Home</a></div>", '<div class="sidebar"><p>Read this too, it is said to be good.</p></div>'
+    expected = " ".join(" ".join(story).split())
+    assert main_text(f'<body>{menu}<div class="content-sidebar-wrap"><article>{body}</article>{side}</div></body>') == expected
+    assert main_text(f"<body><form>{body}{side}</form></body>") == expected
+    comments = '<div class="comments">' + "<p>A comment that is longer than the story itself. </p>" * 90 + "</div>"
+    assert main_text(f"<body><article>{body}</article>{comments}</body>") == expected
