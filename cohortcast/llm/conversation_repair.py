@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from .storage import stored
+from ..session import stored
 
 #: Role states: nothing yet, after the system turn, after a user turn, after an assistant turn.
 START, SYSTEM, USER, ASSISTANT = range(4)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from .storage import stored
+from ..session import stored
 from .text import ALPHANUMERIC, blocks, hash_spans, mix, spans
 
 CHUNK_BYTES = 1 << 24

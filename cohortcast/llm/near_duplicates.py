@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from .components import connected_components
-from .storage import stored
+from ..session import stored
 from .text import ALPHANUMERIC, blocks, hash_spans, hash_windows, mix, spans
 
 SHINGLE = 5

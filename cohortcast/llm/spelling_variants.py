@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from ..session import stored
 
 #: Letters of the vocabulary in one index.
 SHARD_LETTERS = 2_000_000

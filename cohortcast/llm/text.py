@@ -14,9 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
-_HASHED_BYTES = 1 << 22
+_HASHED_GROUPS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
 
 #: True for every byte outside ASCII white space (space, tab to carriage return).
 NON_SPACE = np.ones(256, bool)
@@ -71,26 +70,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` or more powers of the hash base, modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        _powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(2 * n, _BASE, np.uint64))), dtype=np.uint64)
-    return _powers
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of non-empty spans, worked through in pieces of bounded memory."""
+    """64-bit hashes of non-empty spans, worked through in pieces of bounded memory.
+
+    A span's hash adds up its 8-byte groups, each mixed with its place.  The mixing isn't linear, so
+    no regular pair of texts collides.
+    """
     lengths = ends - starts
+    groups = (lengths + 7) // 8
     out = np.empty(len(starts), np.uint64)
-    total = np.concatenate(([0], np.cumsum(lengths)))
+    total = np.concatenate(([0], np.cumsum(groups)))
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    words = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
     at = 0
     while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(total, total[at] + _HASHED_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(total, total[at] + _HASHED_GROUPS, "right")) - 1)
         first = total[at:to] - total[at]
-        place = np.arange(total[to] - total[at]) - np.repeat(first, lengths[at:to])
-        value = data[place + np.repeat(starts[at:to], lengths[at:to])].astype(np.uint64) + np.uint64(1)
-        out[at:to] = np.add.reduceat(value * powers(int(lengths[at:to].max()))[place], first)
+        place = np.arange(total[to] - total[at]) - np.repeat(first, groups[at:to])
+        value = words[np.repeat(starts[at:to], groups[at:to]) + 8 * place]
+        last = first + groups[at:to] - 1
+        value[last] &= np.uint64(2**64 - 1) >> (8 * (8 * groups[at:to] - lengths[at:to])).astype(np.uint64)
+        out[at:to] = np.add.reduceat(mix(value + (place + 1).astype(np.uint64) * _BASE), first)
         at = to
     return mix(out + lengths.astype(np.uint64) * _BASE)
 
