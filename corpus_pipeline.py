@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.llm import decontamination, line_dedup, near_duplicates, quality_rules, queries
-from cohortcast.llm.storage import stored
+from cohortcast.session import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
