@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Scratch folders that this process has named.
+_made: set[str] = set()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cohortcast",
                   extra: dict | None = None) -> SparkSession:
@@ -54,7 +57,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path (URI) under the checkpoint folder; Spark creates it when writing."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}/run-{uuid.uuid4().hex}"
+    path = f"{base}/{name}/run-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``scratch_path`` once nothing reads it any more; other paths are refused."""
+    if path not in _made:
+        raise ValueError("not a scratch folder of this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

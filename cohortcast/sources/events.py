@@ -116,33 +116,39 @@ def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: s
                       batch_days: int = 1) -> int:
     """Upsert raw rows into the clean table in received-time batches, resuming from the recorded mark.
 
-    Batches run in received-time order, so an event already in the table holds
-    its earliest copy and later copies are dropped.  After each batch the
-    batch's upper bound is recorded; a restart resumes from it, and a batch
-    interrupted before its mark is written is redone without duplicates.
-    Returns the number of batches processed.
+    One pass over the rows received since the mark keeps the earliest copy of each event, leaves out
+    events that the table holds and stores the rest by batch.  The batches are then added in
+    received-time order, each reading only its own rows, and the mark moves on after each.  A restart
+    begins at the mark; events of a batch that was added without its mark are found in the table, so
+    nothing is added twice.  Returns the number of batches added.
+
+    Rows that arrive later for a day behind the mark are not seen; run the merge when a day is complete.
     """
     import datetime as dt
 
-    from .files import read_text, write_text
-    bounds = raw.agg(F.min("received_time").alias("lo"), F.max("received_time").alias("hi")).first()
-    if bounds["lo"] is None:
-        return 0
+    from ..session import discard, scratch_path
+    from .files import exists, list_dirs, read_text, write_text
     mark = read_text(spark, mark_path)
-    start = dt.datetime.fromisoformat(mark.strip()) if mark else dt.datetime.combine(bounds["lo"].date(), dt.time())
-    step = dt.timedelta(days=batch_days)
-    done = 0
-    while start <= bounds["hi"]:
-        end = start + step
-        batch = raw.where((F.col("received_time") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("received_time") < F.lit(end).cast("timestamp_ntz")))
-        batch = batch.persist()
-        clean, quarantine = clean_events(batch)
-        append_new_events(spark, clean, table_path, f"received-{start.isoformat().replace(':', '')}")
-        if not quarantine.isEmpty():
-            write_quarantine(quarantine, quarantine_path, f"received-{start.isoformat().replace(':', '')}")
-        batch.unpersist()
-        write_text(spark, mark_path, end.isoformat())
-        start = end
-        done += 1
-    return done
+    if mark:
+        raw = raw.where(F.col("received_time") >= F.lit(dt.datetime.fromisoformat(mark.strip())).cast("timestamp_ntz"))
+    epoch = dt.date(1970, 1, 1)
+    batch = F.floor(F.datediff(F.col("received_time"), F.lit(epoch)) / batch_days).cast("int")
+    end_of = lambda number: dt.datetime.combine(epoch + dt.timedelta(days=(number + 1) * batch_days), dt.time()).isoformat()
+    last = raw.agg(F.max(batch)).first()[0]
+    if last is None:
+        return 0
+    clean, quarantine = clean_events(raw)
+    if exists(spark, table_path):
+        clean = clean.join(spark.read.schema(GAME_EVENTS).parquet(table_path).select("event_uuid"), "event_uuid", "left_anti")
+    (quarantine.withColumn("batch", F.concat(F.lit("received-"), batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
+    staged = scratch_path(spark, "received-batches")
+    clean.withColumn("batch", batch).hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+    numbers = sorted(int(name.removeprefix("batch=")) for name in list_dirs(spark, staged) if name.startswith("batch="))
+    for number in numbers:
+        rows = spark.read.schema(GAME_EVENTS).parquet(f"{staged}/batch={number}")
+        rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
+        write_text(spark, mark_path, end_of(number))
+    write_text(spark, mark_path, end_of(last))
+    discard(spark, staged)
+    return len(numbers)
