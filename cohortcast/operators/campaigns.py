@@ -10,7 +10,7 @@ from ..functions.arrays import floor_in
 from ..functions.dates import as_date_col, local_date
 from ..functions.numeric import finite_or_null, safe_div
 from .forecast import knot_value
-from .modeling import account_model_inputs, cohort_prediction_sums
+from .modeling import cohort_prediction_sums
 
 CAMPAIGN = ("cohort_date", "media_source", "campaign_id")
 RETENTION_DAYS = (1, 3, 7, 14, 28)
@@ -28,12 +28,11 @@ def campaign_forecast(features: DataFrame, bank: DataFrame, cost: DataFrame, as_
     features = features.withColumn("known_days", bank.agg(F.collect_set("available_day")).scalar()) \
         .withColumn("known_day", floor_in(F.col("known_days"), age - 1))
     cohorts = features.groupBy(*CAMPAIGN).agg(F.count(F.lit(1)).alias("installs"), F.first("known_day").alias("available_day"))
-    inputs = account_model_inputs(features, carry=(*CAMPAIGN[1:], "known_day")).where("available_day = known_day")
-    sums = cohort_prediction_sums(inputs, bank.where(F.col("target_day").isin(*targets)), keys=CAMPAIGN)
-    revenue = sums.groupBy(*CAMPAIGN).agg(*[
+    sums = cohort_prediction_sums(features, bank.where(F.col("target_day").isin(*targets)), keys=CAMPAIGN)
+    revenue = sums.groupBy(*CAMPAIGN, "available_day").agg(*[
         F.max(F.when(F.col("target_day") == y, F.col("pred_sum"))).alias(f"revenue_{y}") for y in targets])
     spend = cost.groupBy(*CAMPAIGN).agg(F.sum("cost").alias("cost"))
-    return cohorts.join(revenue, list(CAMPAIGN), "left").join(spend, list(CAMPAIGN), "left").select(
+    return cohorts.join(revenue, [*CAMPAIGN, "available_day"], "left").join(spend, list(CAMPAIGN), "left").select(
         *CAMPAIGN, F.col("available_day").cast("int").alias("available_day"), "installs", "cost",
         *[f"revenue_{y}" for y in targets],
         *[safe_div(F.col(f"revenue_{y}"), F.col("cost")).alias(f"roas_{y}") for y in targets])

@@ -10,18 +10,22 @@ with the intercept b unpenalized (Owen's robust hybrid loss).  It is jointly con
 
 * row weights c_i = 1 for inliers and eps * sigma / |r_i| for outliers turn the loss into weighted
   least squares, which is solved for (b, beta);
-* the scale moves to sigma^2 = (sum_in w r^2 + eps^2 sigma^2 W_out) / W, by at most 30 % downwards.
+* the scale moves to sigma^2 = (sum_in w r^2 + eps^2 sigma^2 W_out) / W, by at most 40 % downwards.
   Where most rows can be fitted exactly, the best scale is zero, and this pace lets the
   coefficients keep up with it.
 
+After every two such steps the fit leaps ahead along them (squared extrapolation); a leap that raises
+the objective is taken back.
+
 Each step is one pass over the cached training rows, shared by all models.  Tasks reduce their rows
 to one row of sums per model, and only these reach the driver, which solves the small systems.
-Models may share rows: a grid of configurations reads one copy of them.
+Equal rows are merged into one that carries their number, and models may share rows: a grid of
+configurations reads one copy of them, and a ``layout`` derives the rows of many models from one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +37,9 @@ from pyspark.sql import functions as F
 EPS_MIN = 1.0 + 1e-6
 #: A model is done after so many passes in a row that lower its objective by less than the tolerance.
 CALM_PASSES = 5
-SLOWEST_SHRINK = 0.7
-_SUMS = "model int, sums array<double>"
+FASTEST_SHRINK = 0.6
+LONGEST_LEAP = 16.0
+_SUMS = "model int, sums binary"
 
 
 @dataclass
@@ -48,7 +53,27 @@ class HuberModel:
     converged: bool
 
 
-def _row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, theta: np.ndarray, sigma: float, eps: float) -> np.ndarray:
+#: Turns a batch into (group, x with a leading 1, y, weight, number of rows) for each of the wanted groups.
+Layout = Callable[[pa.RecordBatch, set], Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
+
+
+def grouped_rows(p: int) -> Layout:
+    """Layout of rows that each belong to one group: model, x (p features), y, w, n."""
+    def layout(batch, wanted):
+        groups, y, w, n = (batch[c].to_numpy() for c in ("model", "y", "w", "n"))
+        x = np.hstack((np.ones((len(y), 1)), batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(y), p)))
+        for group in set(np.unique(groups).tolist()) & wanted:
+            rows = groups == group
+            yield group, x[rows], y[rows], w[rows], n[rows]
+    return layout
+
+
+def merged_rows(rows: DataFrame) -> DataFrame:
+    """Equal rows of (model, x, y, w) as one, with their total weight ``w`` and number ``n``."""
+    return rows.groupBy("model", "x", "y").agg(F.sum("w").alias("w"), F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def _row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, n: np.ndarray, theta: np.ndarray, sigma: float, eps: float) -> np.ndarray:
     """X'CX, X'Cr, then the weight, row count, inliers' w r^2, outliers' weight, loss and all rows' w r^2."""
     r = y - x @ theta
     z = np.abs(r) / sigma
@@ -56,10 +81,10 @@ def _row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, theta: np.ndarray, si
     c = w * np.where(inside, 1.0, eps / np.maximum(z, eps))
     loss = w @ (sigma + sigma * np.where(inside, z * z, 2 * eps * z - eps * eps))
     return np.concatenate((((x * c[:, None]).T @ x).ravel(), x.T @ (c * r),
-                           [w.sum(), len(y), w @ (inside * r * r), w @ ~inside, loss, w @ (r * r)]))
+                           [w.sum(), n.sum(), w @ (inside * r * r), w @ ~inside, loss, w @ (r * r)]))
 
 
-def _pass(data: DataFrame, p: int, points: dict, params: dict, members: dict) -> dict:
+def _pass(data: DataFrame, layout: Layout, points: dict, params: dict, members: dict) -> dict:
     """Sums of every model at its current (theta, sigma), in one job."""
     of_group: dict = {}
     for m, (theta, sigma) in points.items():
@@ -69,50 +94,70 @@ def _pass(data: DataFrame, p: int, points: dict, params: dict, members: dict) ->
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict = {}
         for batch in batches:
-            groups, y, w = (batch[c].to_numpy() for c in ("model", "y", "w"))
-            x = np.hstack((np.ones((len(y), 1)), batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(len(y), p)))
-            whole = np.isfinite(x).all(axis=1)
-            for group in np.unique(groups):
-                rows = whole & (groups == group)
-                for m, theta, sigma, eps, used in of_group.get(int(group), ()):
-                    mine = x[rows] if used is None else x[rows] * used
-                    totals[m] = totals.get(m, 0.0) + _row_sums(mine, y[rows], w[rows], theta, sigma, eps)
-        yield pa.RecordBatch.from_pydict({"model": pa.array(list(totals), pa.int32()),
-                                          "sums": pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))})
-
-    def add(table: pa.Table) -> pa.Table:
-        sums = np.array(table["sums"].to_pylist()).sum(axis=0)
-        return pa.table({"model": table["model"][:1], "sums": pa.array([sums.tolist()], pa.list_(pa.float64()))})
-
-    found = data.mapInArrow(reduce_rows, _SUMS).groupBy("model").applyInArrow(add, _SUMS).collect()
-    return {r["model"]: np.array(r["sums"]) for r in found}
-
-
-def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 2000, tol: float = 1e-8,
-              min_rows: int = 1, members: dict | None = None) -> dict:
+            for group, x, y, w, n in layout(batch, set(of_group)):
+                whole = np.isfinite(x).all(axis=1) & np.isfinite(y)
+                if not whole.all():
+                    x, y, w, n = x[whole], y[whole], w[whole], n[whole]
+                for m, theta, sigma, eps, used in of_group[group] if len(y) else ():
+                    totals[m] = totals.get(m, 0.0) + _row_sums(x if used is None else x * used, y, w, n, theta, sigma, eps)
+        yield packed(totals)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict = {}
+        for batch in batches:
+            for m, sums in unpacked(batch):
+                totals[m] = totals.get(m, 0.0) + sums
+        yield packed(totals)
+
+    def packed(totals: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"model": pa.array(list(totals), pa.int32()),
+                                           "sums": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
+
+    def unpacked(table) -> Iterator[tuple[int, np.ndarray]]:
+        return zip(table["model"].to_pylist(), map(np.frombuffer, table["sums"].to_pylist()))
+
+    return dict(unpacked(data.mapInArrow(reduce_rows, _SUMS).repartition("model").mapInArrow(add, _SUMS).toArrow()))
+
+
+def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_iter: int = 2000, tol: float = 1e-7,
+              min_rows: int = 1, members: dict | None = None, layout: Layout | None = None) -> dict:
     """Fit one Huber model per key of ``params``, which maps model id to (alpha, epsilon).
 
     ``data`` has columns ``model`` (int), ``x`` (array<double> of length p), ``y`` and ``w`` (row
     weight).  By default a model is fitted on the rows with its id.  ``members`` maps model id to
     (id of its rows, features it uses as a list of booleans), so that models can share rows; a
-    feature that a model does not use gets the coefficient 0.
+    feature that a model does not use gets the coefficient 0.  With a ``layout``, ``data`` has the
+    columns that it reads, one row may serve many models, and equal rows should be merged already.
 
     Returns {model: HuberModel}; models with fewer than ``min_rows`` rows are left out.  A fit ends
     when it has converged; one that has not after ``max_iter`` passes says so.
     """
-    data = data.select(F.col("model").cast("int"), F.col("x").cast("array<double>"), F.col("y").cast("double"),
-                       F.col("w").cast("double")).where("y is not null and w > 0").persist(StorageLevel.MEMORY_AND_DISK)
+    if layout is None:
+        layout = grouped_rows(p)
+        data = merged_rows(data.select(F.col("model").cast("int"), F.col("x").cast("array<double>"), F.col("y").cast("double"),
+                                       F.col("w").cast("double")).where("y is not null and w > 0"))
+    data = data.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)  # few rows are read by few tasks
     masks = {m: (m, None) for m in params} if members is None else {
         m: (group, np.array([1.0, *map(float, used)])) for m, (group, used) in members.items()}
     try:
-        return _fit(data, p, params, max_iter, tol, min_rows, masks)
+        return _fit(data, p, params, max_iter, tol, min_rows, masks, layout)
     finally:
         data.unpersist()
 
 
-def _fit(data, p, params, max_iter, tol, min_rows, members):
+def _leap(trail: list, to: np.ndarray) -> tuple[np.ndarray, float]:
+    """The point ahead of three consecutive ones, as far as their steps keep their direction."""
+    # The coefficients shrink along with the scale, so they are compared in its units.
+    places = np.array([np.append(np.linalg.solve(to.T, theta) / trail[-1][1], np.log(sigma)) for theta, sigma in trail])
+    step, bend = places[1] - places[0], places[2] - 2 * places[1] + places[0]
+    length = min(max(np.sqrt(step @ step / max(bend @ bend, 1e-300)), 1.0), LONGEST_LEAP)
+    ahead = places[0] + 2 * length * step + length**2 * bend
+    return to.T @ ahead[:-1] * trail[-1][1], float(np.exp(ahead[-1]))
+
+
+def _fit(data, p, params, max_iter, tol, min_rows, members, layout):
     n = (p + 1) ** 2
-    first = _pass(data, p, {m: (np.zeros(p + 1), 1e150) for m in params}, params, members)
+    first = _pass(data, layout, {m: (np.zeros(p + 1), 1e150) for m in params}, params, members)
     points, scaling, floor = {}, {}, {}
     for m, sums in first.items():
         weight, rows, *_, squares = sums[n + p + 1:]
@@ -128,15 +173,20 @@ def _fit(data, p, params, max_iter, tol, min_rows, members):
         start = np.sqrt(squares / weight) or 1.0
         points[m], floor[m] = (np.zeros(p + 1), start), 1e-9 * start
     result, calm, active = {}, dict.fromkeys(points, 0), set(points)
+    trail, behind = {m: [] for m in points}, {}
     for step in range(1, max_iter + 1):
         if not active:
             break
-        for m, sums in _pass(data, p, {m: points[m] for m in active}, params, members).items():
+        for m, sums in _pass(data, layout, {m: points[m] for m in active}, params, members).items():
             theta, sigma = points[m]
             alpha, eps = params[m][0], max(params[m][1], EPS_MIN)
             weight, _, inner, outer, loss, _ = sums[n + p + 1:]
             objective = float(loss + alpha * theta[1:] @ theta[1:])
             last = result.get(m)
+            if m in behind and objective > last.objective:
+                points[m], trail[m] = behind.pop(m), []
+                continue
+            behind.pop(m, None)
             calm[m] = calm[m] + 1 if last and last.objective - objective <= tol * abs(objective) else 0
             done = calm[m] >= CALM_PASSES
             if last is None or objective <= last.objective:
@@ -153,7 +203,12 @@ def _fit(data, p, params, max_iter, tol, min_rows, members):
             bend = to @ (2 / sigma * sums[:n].reshape(p + 1, p + 1) + penalty) @ to.T
             move = to.T @ np.linalg.lstsq(bend, slope, rcond=1e-13)[0]
             scale = np.sqrt((inner + eps**2 * sigma**2 * outer) / weight)
-            points[m] = theta + move, max(scale, SLOWEST_SHRINK * sigma, floor[m])
+            points[m] = theta + move, max(scale, FASTEST_SHRINK * sigma, floor[m])
+            trail[m] = [*trail[m], (theta, sigma)] if scale > FASTEST_SHRINK * sigma else []
+            if len(trail[m]) == 2:
+                behind[m] = points[m]
+                theta, ahead = _leap([*trail[m], points[m]], to)
+                points[m], trail[m] = (theta, max(ahead, FASTEST_SHRINK * behind[m][1], floor[m])), []
     return result
 
 

@@ -10,7 +10,9 @@ at most), so they are broadcast.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +44,11 @@ def aligned_dot(names, start) -> Column:
     return F.when(F.col("_usable"), total)
 
 
-def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS, carry=()) -> DataFrame:
-    """One row per account and known day x: base features, p_gain, w_gain and net_x.
+def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS, keep=("account_id", "cohort_date")) -> DataFrame:
+    """The columns ``keep``, and per known day x: base features, p_gain, w_gain and net_x.
 
-    ``features`` needs p1..p7, p_x, w_x, ad_x for the known days, w7, ph6, cp1, cp7.  ``carry``
-    names further columns to keep.
+    ``features`` needs p1..p7, p_x, w_x, ad_x for the known days, w7, ph6, cp1, cp7, of accounts or
+    summed over cohorts.
     """
     df = features.withColumns({f"p{k}_diff": F.col(f"p{k}") - F.col(f"p{k - 1}") for k in range(2, 8)})
     per_x = F.array(*[F.struct(F.lit(x).alias("available_day"),
@@ -54,7 +56,7 @@ def account_model_inputs(features: DataFrame, known_days=config.KNOWN_DAYS, carr
                                (F.col(f"w{x}") - F.col("w7")).alias("w_gain"),
                                (F.col(f"p{x}") - F.col(f"w{x}") + F.col(f"ad{x}")).alias("net_x"))
                       for x in known_days])
-    return df.select("account_id", "cohort_date", *carry, *BASE, F.inline(per_x))
+    return df.select(*keep, *BASE, F.inline(per_x))
 
 
 def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES) -> DataFrame:
@@ -66,18 +68,18 @@ def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURE
                     "net_x", pred.alias("pred"))
 
 
-def cohort_prediction_sums(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURES, keys=("cohort_date",)) -> DataFrame:
+def cohort_prediction_sums(features: DataFrame, bank: DataFrame, known_days=config.KNOWN_DAYS, names=config.BANK_FEATURES,
+                           keys=("cohort_date",)) -> DataFrame:
     """Per cohort (by default its date) and model: installs and the sum of account predictions.
 
-    The models are linear, so the sum over a cohort equals the model applied to
-    the cohort's feature sums (plus installs x intercept and the summed net_x):
-    accounts are reduced to cohort totals before any model is applied.
+    The models and their inputs are linear in the account features, so the sum over a cohort equals the
+    model applied to the cohort's feature sums (plus installs x intercept and the summed net_x):
+    accounts are reduced to one row per cohort before anything is worked out per known day.
     """
-    sums = inputs.groupBy(*keys, "available_day").agg(
-        F.count(F.lit(1)).alias("installs"), F.sum("net_x").alias("net_x"),
-        *[F.sum(n).alias(n) for n in names])
+    summed = sorted({"ph6", "cp1", "cp7", "w7", *(f"p{k}" for k in range(1, 8)), *(f"{c}{x}" for c in ("p", "w", "ad") for x in known_days)})
+    totals = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("installs"), *[F.sum(c).alias(c) for c in summed])
     models = F.broadcast(aligned_bank(bank, names))
-    j = sums.join(models, "available_day")
+    j = account_model_inputs(totals, known_days, (*keys, "installs")).join(models, "available_day")
     total = aligned_dot(names, F.col("installs") * F.col("intercept")) + F.col("net_x")
     return j.select(*keys, F.col("available_day").cast("int"), F.col("target_day").cast("int"),
                     F.col("installs").cast("long"), total.alias("pred_sum"), F.col("net_x").alias("net_x_sum"))
@@ -113,28 +115,69 @@ def horizon_training_rows(features: DataFrame, as_of=config.AS_OF, pairs=None, m
     whose labels may be incomplete).
     """
     pairs = pairs or config.bank_pairs()
-    days = sorted({d for pr in pairs for d in pr} | {7})
+    df, old_enough = _aged_accounts(features, as_of, maturity)
+    days = sorted({d for pr in pairs for d in pr})
+    place = {d: k for k, d in enumerate(days, 1)}
+    listed = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit(place[x]).alias("at_x"), F.lit(place[y]).alias("at_y"))
+                       for x, y in pairs])
+    paid = F.array(*[F.col(f"p{d}") for d in days])
+    drawn = F.array(*[F.col(f"w{d}") for d in days])
+    at = F.element_at
+    rows = F.transform(F.filter(listed, lambda s: old_enough(s["y"])), lambda s: F.struct(
+        s["x"].cast("int").alias("available_day"), s["y"].cast("int").alias("target_day"),
+        ((at(paid, s["at_y"]) - at(drawn, s["at_y"])) - (at(paid, s["at_x"]) - at(drawn, s["at_x"]))).alias("label"),
+        (at(paid, s["at_x"]) - F.col("p7")).alias("p_gain"), (at(drawn, s["at_x"]) - F.col("w7")).alias("w_gain")))
+    return df.select("account_id", *BASE, F.inline(rows)).select(
+        "available_day", "target_day", "account_id", "label", *BASE, "p_gain", "w_gain")
+
+
+def _aged_accounts(features: DataFrame, as_of, maturity: str):
+    """(accounts with daily payments and their age ``_age``, test whether the age suits a target day)."""
     df = features.withColumns({f"p{k}_diff": F.col(f"p{k}") - F.col(f"p{k - 1}") for k in range(2, 8)})
     if maturity == "newest":
         newest = features.agg(F.max("cohort_date")).scalar()
-        df = df.withColumn("_age", F.datediff(newest, F.col("cohort_date")))
-        keep = lambda s: F.col("_age") <= s["y"] - 1
-    else:
-        df = df.withColumn("_age", F.datediff(as_date_col(as_of), F.col("cohort_date")))
-        keep = lambda s: F.col("_age") > s["y"] + 1
-    pm = F.create_map(*[x for d in days for x in (F.lit(d), F.col(f"p{d}"))])
-    wm = F.create_map(*[x for d in days for x in (F.lit(d), F.col(f"w{d}"))])
-    arr = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
-    ex = df.select("account_id", *BASE, pm.alias("_p"), wm.alias("_w"),
-                   F.explode(F.filter(arr, keep)).alias("pair"))
-    x, y = F.col("pair.x"), F.col("pair.y")
-    return ex.select(
-        x.cast("int").alias("available_day"), y.cast("int").alias("target_day"), "account_id",
-        ((F.element_at("_p", y) - F.element_at("_w", y)) - (F.element_at("_p", x) - F.element_at("_w", x))).alias("label"),
-        *BASE,
-        (F.element_at("_p", x) - F.element_at("_p", F.lit(7))).alias("p_gain"),
-        (F.element_at("_w", x) - F.element_at("_w", F.lit(7))).alias("w_gain"),
-    )
+        return df.withColumn("_age", F.datediff(newest, F.col("cohort_date"))), lambda y: F.col("_age") <= y - 1
+    return df.withColumn("_age", F.datediff(as_date_col(as_of), F.col("cohort_date"))), lambda y: F.col("_age") > y + 1
+
+
+def merged_training_accounts(features: DataFrame, as_of=config.AS_OF, pairs=None) -> DataFrame:
+    """The accounts behind ``horizon_training_rows`` in one row each, equal ones merged and counted in ``n``.
+
+    Columns: ``base`` (base features), ``paid`` and ``drawn`` (cumulative payments and withdrawals on
+    ``training_days(pairs)``), and ``reached``, the last target day that the account is old enough for.
+    Most accounts never pay, so a few rows stand for them.
+    """
+    pairs = pairs or config.bank_pairs()
+    df, old_enough = _aged_accounts(features, as_of, "mature")
+    days = training_days(pairs)
+    reached = F.greatest(F.lit(0), *[F.when(old_enough(y), y).otherwise(0) for y in sorted({y for _, y in pairs})])
+    numbers = lambda names: F.array(*[F.col(c).cast("double") for c in names])
+    return df.where(reached > 0).groupBy(numbers(BASE).alias("base"), numbers(f"p{d}" for d in days).alias("paid"),
+                                         numbers(f"w{d}" for d in days).alias("drawn"), reached.alias("reached")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def training_days(pairs) -> list:
+    return sorted({d for pair in pairs for d in pair} | {7})
+
+
+def pair_layout(pairs) -> Callable:
+    """Reads the training rows of every pair off ``merged_training_accounts``; group k is the k-th pair."""
+    place = {d: k for k, d in enumerate(training_days(pairs))}
+
+    def layout(batch, wanted):
+        base, paid, drawn = (batch[c].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for c in ("base", "paid", "drawn"))
+        reached, n = batch["reached"].to_numpy(), batch["n"].to_numpy()
+        known = np.hstack((np.ones((len(n), 1)), base, np.zeros((len(n), 2))))
+        for k in sorted(wanted):
+            x, y = (place[d] for d in pairs[k])
+            old = reached >= pairs[k][1]
+            if old.any():
+                known[:, -2] = paid[:, x] - paid[:, place[7]]
+                known[:, -1] = drawn[:, x] - drawn[:, place[7]]
+                label = (paid[:, y] - drawn[:, y]) - (paid[:, x] - drawn[:, x])
+                yield k, known[old], label[old], n[old], n[old]
+    return layout
 
 
 def training_accounts(features: DataFrame, as_of=config.AS_OF, ages=config.TRAINING_AGES) -> DataFrame:

@@ -119,9 +119,9 @@ def ols_trendline(verified: DataFrame) -> DataFrame:
 def regression_metrics(scored: DataFrame, keys=("report_date",), label="actual_28", pred="pred_28") -> DataFrame:
     """MAE, R squared and rel_mae = (D - MAE)/D, D the mean absolute deviation of labels about their mean."""
     rows = scored.where(F.col(pred).isNotNull() & F.col(label).isNotNull())
-    w = Window.partitionBy(*keys)
-    rows = rows.withColumn("_mean", F.avg(label).over(w))
-    g = rows.groupBy(*keys).agg(
+    # The means are few; joining them back keeps a large group spread over its tasks.
+    means = rows.groupBy(*keys).agg(F.avg(label).alias("_mean"))
+    g = rows.join(means, list(keys)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col(label) - F.col(pred))).alias("mae"),
         F.sum((F.col(label) - F.col(pred)) ** 2).alias("sse"),

@@ -1,9 +1,8 @@
 """Training jobs: model banks, cross-validated grid searches, leaderboards and propensity models.
 
 All fits go through ``huber.fit_huber``: every model of a bank or grid shares
-each pass over the cached training rows.  Rows reach a model through an
-``explode`` of a bounded literal list (one entry per model), so nothing is
-materialized per (row, model) beyond one task's pipeline.
+each pass over the cached training rows.  The account bank keeps one row per
+distinct account and reads the rows of all its models off it during the pass.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import config
 from .huber import HuberModel, fit_huber
+from .modeling import merged_training_accounts, pair_layout
 from .reported import regression_metrics
 
 
@@ -26,18 +27,28 @@ def _model_id_expr(keys: list, cols) -> F.Column:
 
 def fit_bank(spark: SparkSession, rows: DataFrame, key_cols, keys: list, features, label: str,
              alpha: float, epsilon: float, weight: str | None = None, min_rows: int = 30, bank: str = "user"):
-    """One Huber model per key (e.g. (available_day, target_day)).
-
-    Returns (models, unfitted): models in the stored-bank layout (bank, keys,
-    features, coefficients, intercept, scale, objective, rows), and the keys
-    left unfitted with their row count.
-    """
+    """One Huber model per key (e.g. (available_day, target_day)); see ``bank_tables`` for the result."""
     data = rows.select(_model_id_expr(keys, key_cols).alias("model"),
                        F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
                        F.col(label).alias("y"), (F.col(weight) if weight else F.lit(1.0)).alias("w")) \
         .where(F.col("model").isNotNull())
-    params = {i: (alpha, epsilon) for i in range(len(keys))}
-    fits = fit_huber(spark, data, len(features), params, min_rows=min_rows)
+    fits = fit_huber(spark, data, len(features), {i: (alpha, epsilon) for i in range(len(keys))}, min_rows=min_rows)
+    return bank_tables(spark, fits, key_cols, keys, features, min_rows, bank)
+
+
+def fit_account_bank(spark: SparkSession, features: DataFrame, pairs: list, as_of, alpha: float, epsilon: float, min_rows: int = 30):
+    """The account bank: one Huber model per (available_day, target_day), read off one row per distinct account.
+
+    See ``bank_tables`` for the result.
+    """
+    fits = fit_huber(spark, merged_training_accounts(features, as_of, pairs), len(config.BANK_FEATURES),
+                     {i: (alpha, epsilon) for i in range(len(pairs))}, min_rows=min_rows, layout=pair_layout(pairs))
+    return bank_tables(spark, fits, ["available_day", "target_day"], pairs, config.BANK_FEATURES, min_rows, "user")
+
+
+def bank_tables(spark: SparkSession, fits: dict, key_cols, keys: list, features, min_rows: int, bank: str):
+    """(models, unfitted): the fits in the stored-bank layout (bank, keys, features, coefficients, intercept,
+    scale, objective, rows), and the keys left unfitted with the reason."""
     out, missing = [], []
     for i, k in enumerate(keys):
         f = fits.get(i)

@@ -80,13 +80,12 @@ def _cohort_tables(spark, data_dir, features=None):
 
 
 def cohort_prediction_rollup(spark, data_dir):
-    inputs = md.account_model_inputs(scoring_features(spark, data_dir))
-    return md.cohort_prediction_sums(inputs, stored_bank(spark, data_dir, "user")).drop("net_x_sum")
+    return md.cohort_prediction_sums(scoring_features(spark, data_dir), stored_bank(spark, data_dir, "user")).drop("net_x_sum")
 
 
 def score_correction_bank(spark, data_dir, target_day=28):
     feats, _, recon = _cohort_tables(spark, data_dir)
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats), stored_bank(spark, data_dir, "user"))
+    sums = md.cohort_prediction_sums(feats, stored_bank(spark, data_dir, "user"))
     inputs = md.correction_features(recon, sums, target_day)
     bank = stored_bank(spark, data_dir, "cohort").where(F.col("target_day") == target_day)
     return md.score_correction(inputs, bank)
@@ -117,15 +116,14 @@ def roas_comparison_series(spark, data_dir):
     """Reported, predicted and computed day-28 ROAS per cohort date, in long form for charts."""
     feats, rollup, recon = _cohort_tables(spark, data_dir)
     model = stored_bank(spark, data_dir, "user").where("available_day = 7 and target_day = 28")
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats, (7,)), model)
+    sums = md.cohort_prediction_sums(feats, model, (7,))
     return co.roas_comparison(recon, rollup, sums, actuals(spark, data_dir).where(F.col("channel") == "All"))
 
 
 def correction_training_set(spark, data_dir, min_installs=config.CORRECTION_MIN_INSTALLS):
     feats, _, recon = _cohort_tables(spark, data_dir)
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats, (7,)),
-                                     stored_bank(spark, data_dir, "user").where(
-                                         (F.col("available_day") == 7) & (F.col("target_day") == 28)))
+    model = stored_bank(spark, data_dir, "user").where("available_day = 7 and target_day = 28")
+    sums = md.cohort_prediction_sums(feats, model, (7,))
     return _correction_rows(recon, sums, actuals(spark, data_dir), min_installs)
 
 
@@ -214,9 +212,9 @@ def outlier_propensity(spark, data_dir, as_of=config.AS_OF):
     return out.select("account_id", "fold", "payer_propensity", "outlier_propensity")
 
 
-def _user_grid_rows(spark, data_dir, as_of, with_propensity=True):
+def _user_grid_rows(spark, data_dir, as_of, with_propensity=True, features=None):
     # Every tree and its statistics read these rows again.
-    folded = stored(md.pairwise_interactions(_training_frame(spark, data_dir, as_of), INTERACTION_BASE), "grid-accounts")
+    folded = stored(md.pairwise_interactions(_training_frame(spark, data_dir, as_of, features), INTERACTION_BASE), "grid-accounts")
     sets = {"base": list(config.BASE_FEATURES)}
     if with_propensity:
         # each split has propensities fitted without its held-out fold
@@ -227,8 +225,8 @@ def _user_grid_rows(spark, data_dir, as_of, with_propensity=True):
     return folded, sets
 
 
-def user_grid_search(spark, data_dir, as_of=config.AS_OF, alphas=USER_ALPHAS, epsilons=USER_EPSILONS):
-    rows, sets = _user_grid_rows(spark, data_dir, as_of)
+def user_grid_search(spark, data_dir, as_of=config.AS_OF, alphas=USER_ALPHAS, epsilons=USER_EPSILONS, features=None):
+    rows, sets = _user_grid_rows(spark, data_dir, as_of, features=features)
     return tr.grid_search(spark, rows, sets, alphas, epsilons, "increment",
                           scale_features=list(config.BASE_FEATURES))
 
@@ -247,30 +245,33 @@ def train_user_bank(spark, data_dir, as_of=config.AS_OF, alpha=0.05, epsilon=1.5
     ``bank_path`` defaults to a new folder under the checkpoint folder.
     """
     bank_path = bank_path or scratch_path(spark, "user-bank")
-    run_user_bank_training(spark, data_dir, bank_path, as_of, alpha, epsilon, min_rows)
+    run_user_bank_training(spark, account_features(spark, data_dir), bank_path, as_of, alpha, epsilon, min_rows)
     return tr.bank_terms_long(read_bank(spark, bank_path), ["available_day", "target_day"])
 
 
-def run_user_bank_training(spark, data_dir, bank_path, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
-    """Store the account bank under ``bank_path``; returns the pairs left unfitted or unconverged, with the reason."""
-    models, unfitted = train_user_bank_models(spark, data_dir, as_of, alpha, epsilon, min_rows)
+def run_user_bank_training(spark, features, bank_path, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
+    """Fit the account bank on ``features`` and store it under ``bank_path``.
+
+    The pairs left unfitted or unconverged are stored beside it, in ``<bank_path>_problems``, with the reason.
+    """
+    models, unfitted = tr.fit_account_bank(spark, features, config.bank_pairs(), as_of, alpha, epsilon, min_rows)
     store_bank(models, bank_path)
-    return unfitted.unionByName(models.where(~F.col("converged")).select(
+    problems = unfitted.unionByName(models.where(~F.col("converged")).select(
         "available_day", "target_day", F.lit("not converged").alias("reason")))
+    problems.write.mode("overwrite").parquet(bank_path.rstrip("/") + "_problems")
 
 
-def train_user_bank_models(spark, data_dir, as_of=config.AS_OF, alpha=0.05, epsilon=1.5, min_rows=30):
-    rows = md.horizon_training_rows(account_features(spark, data_dir), as_of)
-    pairs = config.bank_pairs()
-    return tr.fit_bank(spark, rows, ["available_day", "target_day"], pairs, config.BANK_FEATURES, "label",
-                       alpha, epsilon, min_rows=min_rows, bank="user")
+def user_ltv_training(spark, data_dir, as_of=config.AS_OF, bank_path=None):
+    """Features -> folds -> grid search -> winner -> stored 327-model bank, in the stored-bank layout.
 
-
-def user_ltv_training(spark, data_dir, as_of=config.AS_OF):
-    """Features -> folds -> grid search -> winner -> 327-model bank, in the stored-bank layout."""
-    board = user_leaderboard(spark, data_dir).where(F.col("rank") == 1).first()
-    models, _ = train_user_bank_models(spark, data_dir, as_of, board["alpha"], board["epsilon"])
-    return models.select("bank", "available_day", "target_day", "features", "coefficients", "intercept")
+    ``bank_path`` defaults to a new folder under the checkpoint folder.
+    """
+    bank_path = bank_path or scratch_path(spark, "user-bank")
+    features = stored(account_features(spark, data_dir), "account-features")
+    board = tr.leaderboard(user_grid_search(spark, data_dir, as_of, features=features), "rel_mae", descending=True)
+    winner = board.where(F.col("rank") == 1).first()
+    run_user_bank_training(spark, features, bank_path, as_of, winner["alpha"], winner["epsilon"])
+    return read_bank(spark, bank_path)
 
 
 # -- cohort correction training -----------------------------------------------
@@ -278,7 +279,7 @@ def user_ltv_training(spark, data_dir, as_of=config.AS_OF):
 def _cohort_training_rows(spark, data_dir, user_bank=None, ages=(29, 65), as_of=config.AS_OF):
     feats, rollup, recon = _cohort_tables(spark, data_dir)
     bank = user_bank if user_bank is not None else stored_bank(spark, data_dir, "user")
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats), bank)
+    sums = md.cohort_prediction_sums(feats, bank)
     act = actuals(spark, data_dir)
     base = _correction_rows(recon, sums, act, config.CORRECTION_MIN_INSTALLS)
     j = base.join(recon.select("cohort_date", "installs", "payment_increase", "installs_difference",
@@ -322,7 +323,7 @@ def _correction_bank_rows(recon, sums, act, label_days=None):
 
 def train_correction_bank_models(spark, data_dir, alpha=0.0, epsilon=1.05, ages=(29, 65), as_of=config.AS_OF):
     feats, _, recon = _cohort_tables(spark, data_dir)
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats), stored_bank(spark, data_dir, "user"))
+    sums = md.cohort_prediction_sums(feats, stored_bank(spark, data_dir, "user"))
     rows = _correction_bank_rows(recon, sums, actuals(spark, data_dir))
     rows = rows.where(F.datediff(as_date_col(as_of), F.col("cohort_date")).between(*ages))
     pairs = config.correction_pairs()
@@ -344,7 +345,7 @@ def cohort_correction_training(spark, data_dir, as_of=config.AS_OF):
     tuned = {"alpha": winner["alpha"], "epsilon": winner["epsilon"]} if winner else {}
     models, _ = train_correction_bank_models(spark, data_dir, as_of=as_of, **tuned)
     feats, _, recon = _cohort_tables(spark, data_dir)
-    sums = md.cohort_prediction_sums(md.account_model_inputs(feats), stored_bank(spark, data_dir, "user"))
+    sums = md.cohort_prediction_sums(feats, stored_bank(spark, data_dir, "user"))
     inputs = md.correction_features(recon, sums, 28)
     scored = md.score_correction(inputs, models.where(F.col("target_day") == 28))
     bi = actuals(spark, data_dir).where(F.col("channel") == "All").select("cohort_date", F.col("rate_28").alias("r_28"))

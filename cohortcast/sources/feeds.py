@@ -41,7 +41,7 @@ def ingest_media_cost(raw: DataFrame):
     """Parsed cost feed: account list split and trimmed, blanks dropped, duplicates kept."""
     distinct = raw.distinct()
     parsed = distinct.withColumn("cohort_date", parse_yyyymmdd(F.col("stat_date")))
-    ids = F.filter(F.transform(F.split(F.coalesce(F.col("user_ids"), F.lit("")), ","), lambda x: F.trim(x)),
+    ids = F.filter(F.transform(F.split(F.coalesce(F.col("user_ids"), F.lit("")), ","), lambda x: F.trim(x, F.lit(" \t\n\x0b\f\r"))),
                    lambda x: x != "")
     clean = parsed.where(F.col("cohort_date").isNotNull()).select(
         "cohort_date", "media_source", "campaign_id", "cost", "revenue_d7", "withdraw_d7",

@@ -31,5 +31,13 @@ def malformed_documents(spark: SparkSession, path: str, field: str = "data") ->
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV export with a header, read with the declared schema (cells that do not fit become null)."""
-    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    """A CSV export with a header, each value in the declared column of its name.
+
+    Cells that do not fit their type and columns that the export lacks are null; columns that are not
+    declared are left out.  Files of one export must agree on their header, else reading fails.
+    """
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    declared = {f.name: f for f in schema.fields}
+    landed = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in reader.csv(path).columns])
+    rows = reader.option("enforceSchema", False).schema(landed).csv(path)
+    return rows.select(*[F.col(f"`{f.name}`") if f.name in landed.names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

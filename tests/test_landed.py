@@ -38,3 +38,10 @@ def test_landed_csv_round_trip(spark, sf001):
         back = read_landed_csv(spark, out, schema)
         assert back.count() == t.count()
         assert parse(back).exceptAll(parse(t)).count() == 0
+
+
+def test_landed_csv_is_read_by_column_name(spark, tmp_path):
+    # An export whose columns have moved since the last one; made up for the test.
+    (tmp_path / "export.csv").write_text("cohort_size,extra,response_availability\n500,x,7\n1000,,nothing\n")
+    rows = read_landed_csv(spark, str(tmp_path / "export.csv"), ROAS_ERROR_GRID).collect()
+    assert [tuple(r) for r in rows] == [(7, 500, None), (None, 1000, None)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast import config
 from cohortcast.operators import huber as hb
 from cohortcast.operators import modeling as md
+from cohortcast.operators.reported import regression_metrics
 from cohortcast.plans import modeling as pm
 from cohortcast.sources.model_bank import bank_terms, read_bank, store_bank, terms_to_models, validate_bank
 
@@ -191,3 +193,37 @@ def test_training_rows_maturity_modes(spark):
     newest = md.horizon_training_rows(df, dt.date(2024, 2, 4), pairs=[(7, 14)], maturity="newest")
     assert sorted(r["account_id"] for r in newest.collect()) == ["0", "1"]            # within 13 days of the newest
     assert all(r["label"] == 7.0 for r in mature.collect())
+
+
+def test_metrics_by_hand(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 3.0), ("a", 8.0, 6.0), ("a", None, 1.0), ("b", 2.0, 1.0)],
+                                 "report_date string, actual_28 double, pred_28 double")
+    found = {r.report_date: r for r in regression_metrics(rows).collect()}
+    # mean 4; errors 1, 0, 2; deviations 3, 1, 4
+    assert found["a"].n == 3 and found["a"].mae == pytest.approx(1) and found["a"].r2 == pytest.approx(1 - 5 / 26)
+    assert found["a"].rel_mae == pytest.approx((8 / 3 - 1) / (8 / 3))
+    assert (found["b"].mae, found["b"].r2, found["b"].rel_mae) == (1, None, None)
+
+
+def test_merged_accounts_give_the_training_rows_of_every_pair(spark, sf001):
+    """Reading the pairs off merged accounts equals the exploded training rows, counted."""
+    features, pairs = pm.account_features(spark, sf001), [(7, 14), (14, 28), (35, 100)]
+    merged = md.merged_training_accounts(features, config.AS_OF, pairs).toArrow().combine_chunks().to_batches()[0]
+    found = {k: Counter() for k in range(3)}
+    for k, x, y, w, n in md.pair_layout(pairs)(merged, {0, 1, 2}):
+        for row, label, count in zip(x.tolist(), y.tolist(), n.tolist()):
+            found[k][tuple(row[1:]), label] += count
+    rows = md.horizon_training_rows(features, config.AS_OF, pairs).collect()
+    want = {k: Counter() for k in range(3)}
+    for r in rows:
+        want[pairs.index((r.available_day, r.target_day))][tuple(float(r[c]) for c in config.BANK_FEATURES), r.label] += 1
+    assert found == want and len(rows) > 100
+
+
+def test_equal_rows_count_as_often_as_they_occur(spark):
+    rng = np.random.default_rng(1)
+    x, y = rng.integers(0, 3, (200, 2)).astype(float), rng.integers(0, 5, 200).astype(float)
+    df = spark.createDataFrame([(0, v.tolist(), float(t), 1.0) for v, t in zip(x, y)], "model int, x array<double>, y double, w double")
+    fit = hb.fit_huber(spark, df, 2, {0: (0.1, 1.5)}, min_rows=200)[0]
+    assert fit.rows == 200 and hb.huber_objective(x, y, np.ones(200), fit.intercept, fit.coefficients, fit.scale, 0.1, 1.5) \
+        <= _local_huber(x, y, np.ones(200), 0.1, 1.5, 3000) * (1 + 1e-4)
