@@ -11,6 +11,7 @@ the region are added, each with the smallest element around it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -45,6 +46,8 @@ CLOSES_P = frozenset("""address article aside blockquote details div dl fieldset
 #: An open element of the first kind ends where one of its own kind starts, within the listed parents.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",),
             "option": ("select",)}
+#: Elements that an article uses for parts of its own: their class can mark such a part, their id only names a place.
+CONTAINERS = frozenset("div section ul ol dl table figure details".split())
 #: Share of a page's dense text that a part around an article element must hold to count as content.
 MOST = 0.5
 #: Whether text in an element is read; an article or main element lifts only the weaker ban.
@@ -53,12 +56,17 @@ _PART = re.compile(r"[a-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def is_marked(attributes: list) -> bool:
-    """Whether class, id or role name a part outside the article, or the element is hidden."""
+def is_marked(tag: str, attributes: list, in_article: bool) -> bool:
+    """Whether class, id or role name a part outside the article, or the element is hidden.
+
+    Within an article, headings, paragraphs and the like are text whatever they are called.
+    """
+    if is_hidden(attributes):
+        return True
+    if in_article and tag not in CONTAINERS:
+        return False
     for name, value in attributes:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value:
+        if value and (name in ("class", "role") or name == "id" and not in_article):
             words = MARKED.intersection(_PART.findall(_HUMP.sub(" ", value).lower()))
             if words and not (words == {"header"} and OWN_HEADER.intersection(_PART.findall(value.lower()))):
                 return True
@@ -70,35 +78,50 @@ def is_hidden(attributes: list) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, ids of the enclosing regions, is a heading), without the parts never read.
+    """Collects lines as (text, tags, innermost element, is a heading), without the parts never read.
 
-    Elements in ``content`` are read although their name or kind speaks against them.  With
-    ``doubtful``, all such elements are read, and ``doubts`` has the ids of those around each line.
+    Elements are numbered from 1 in page order, and ``parents`` has the element around each; 0 is the
+    page.  Elements in ``content`` are read although their name or kind speaks against them; with
+    ``doubtful``, all such elements are.
     """
 
     def __init__(self, content: frozenset = frozenset(), doubtful: bool = False):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = [("", 0, READ)]
-        self.lines: list[tuple[str, int, tuple, bool]] = []
+        #: Open elements: tag, number, whether their text is read, is a heading, is in an article.
+        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, READ, False, False)]
+        self.count: Counter = Counter()
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
+        self.parents = [0]
         self.tags = 0
-        self.made = 0
+        self.regions: set[int] = {0}
         self.articles: set[int] = set()
         self.content, self.doubtful = content, doubtful
         self.doubted: set[int] = set()
-        self.doubts: list[set[int]] = []
         self.unread = 0
 
     def end_line(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(i for tag, i, _ in self.open if not tag or tag in REGIONS)
-            self.lines.append((text, self.tags, path, any(tag in HEADINGS for tag, _, _ in self.open)))
+            _, element, _, heading, _ = self.open[-1]
+            self.lines.append((text, self.tags, element, heading))
             self.tags = 0
-            if self.doubtful:
-                self.doubts.append({i for _, i, _ in self.open if i in self.doubted or i in self.articles})
         self.parts.clear()
 
+    def sums(self, sizes: np.ndarray) -> list[float]:
+        """Per element, the sizes of all lines within it."""
+        held = np.bincount([line[2] for line in self.lines], sizes, len(self.parents)).tolist()
+        for i in range(len(held) - 1, 0, -1):
+            held[self.parents[i]] += held[i]
+        return held
+
+    def within(self, chosen: set[int]) -> list[bool]:
+        """Per element, whether it is or lies in one of ``chosen``."""
+        inside = [0 in chosen]
+        for i in range(1, len(self.parents)):
+            inside.append(inside[self.parents[i]] or i in chosen)
+        return inside
+
     def handle_starttag(self, tag, attributes):
         self.tags += 1
         if tag == "br" or tag == "hr":
@@ -111,29 +134,37 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        self.made += 1
-        if tag == "article" or tag == "main":
-            self.articles.add(self.made)
-        state = self.open[-1][2]
-        marked = tag not in ("html", "body") and is_marked(attributes)
-        if tag in UNREAD and tag not in WRAPPERS or marked and is_hidden(attributes):
+        made = len(self.parents)
+        _, around, state, heading, in_article = self.open[-1]
+        self.parents.append(around)
+        if tag in REGIONS:
+            self.regions.add(made)
+        marked = tag not in ("html", "body") and is_marked(tag, attributes, in_article and state == READ)
+        if tag in ("article", "main"):
+            self.articles.add(made)
+            in_article = True
+        if tag in UNREAD and tag not in WRAPPERS and not (tag == "header" and in_article) or marked and is_hidden(attributes):
             state = NEVER
         elif marked or tag in WRAPPERS:
-            self.doubted.add(self.made)
-            if not self.doubtful and self.made not in self.content:
+            self.doubted.add(made)
+            if not self.doubtful and made not in self.content:
                 state = max(state, BANNED if marked else WRAPPED)
         elif tag in ("article", "main") and state == WRAPPED:
             state = READ
-        self.open.append((tag, self.made, state))
+        self.open.append((tag, made, state, heading or tag in HEADINGS, in_article))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
 
     def close_tag(self, tag, within=("",)):
+        if not self.count[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
                 if tag not in INLINE:
                     self.end_line()
+                self.count.subtract(entry[0] for entry in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k][0] in within or self.open[k][0] in ("table", "article", "main") and tag in ("p", *INLINE):
@@ -183,17 +214,12 @@ def _content_in_doubt(html: str, has_article: bool, sigma: float, share: float)
     if not parser.lines:
         return frozenset()
     sizes, dense = _dense(parser.lines, sigma)
-    held: dict[int, float] = {}
-    in_article: dict[int, float] = {}
-    for around, size in zip(parser.doubts, sizes * dense):
-        articles = [i for i in around if i in parser.articles and i not in parser.doubted]
-        for i in around & parser.doubted:
-            held[i] = held.get(i, 0.0) + size
-            if articles and max(articles) > i:
-                in_article[i] = in_article.get(i, 0.0) + size
-    total = (sizes * dense).sum()
-    return frozenset(i for i, size in held.items() if in_article.get(i, 0.0) > MOST * total
-                     or not has_article and size >= share * total)
+    held = parser.sums(sizes * dense)
+    in_article = [0.0] * len(held)  # text that lies in an article within the element
+    for i in range(len(held) - 1, 0, -1):
+        in_article[parser.parents[i]] += held[i] if i in parser.articles and i not in parser.doubted else in_article[i]
+    return frozenset(i for i in parser.doubted if in_article[i] > MOST * held[0]
+                     or not has_article and held[i] >= share * held[0])
 
 
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
@@ -202,31 +228,39 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
         return ""
     parser = _parsed(html)
     if parser.unread > sum(len(line[0]) for line in parser.lines):
-        has_article = any(parser.articles.intersection(line[2]) for line in parser.lines)
-        content = _content_in_doubt(html, has_article, sigma, share)
+        in_article = parser.within(parser.articles)
+        content = _content_in_doubt(html, any(in_article[line[2]] for line in parser.lines), sigma, share)
         if content:
             parser = _parsed(html, content=content)
     lines = parser.lines
     if not lines:
         return ""
     sizes, dense = _dense(lines, sigma)
-    held: dict[int, float] = {}
-    for line, size, chosen in zip(lines, sizes, dense):
-        if chosen:
-            for i in line[2]:
-                held[i] = held.get(i, 0.0) + size
-    enough = [i for i, size in held.items() if size >= share * held[0]]
+    held = parser.sums(sizes * dense)
+    enough = [i for i in parser.regions if held[i] >= share * held[0]]
     region = max([i for i in enough if i in parser.articles] or enough)  # ids grow inwards along a path
     regions, chosen = {region}, set()
     if region not in parser.articles:
-        around = next(line[2] for line in lines if region in line[2])
-        for k in np.flatnonzero(dense):
-            beside = [i for i in lines[k][2] if i not in around]
-            if region not in lines[k][2] and beside:
-                regions.add(max(i for i in beside if held[i] == held[beside[0]]))
-            elif region not in lines[k][2]:
-                chosen.add(int(k))
-    chosen.update(k for k, line in enumerate(lines) if regions.intersection(line[2]))
+        inside, around = parser.within(regions), {0}
+        i = region
+        while i:
+            around.add(i)
+            i = parser.parents[i]
+        # Beside the region, the outermost element of each cluster, narrowed to the one that holds the same text.
+        outermost, narrowest = [0] * len(held), {}
+        for i in range(1, len(held)):
+            outermost[i] = outermost[parser.parents[i]] or (i if i in parser.regions and i not in around else 0)
+            if outermost[i] and i in parser.regions and held[i] == held[outermost[i]]:
+                narrowest[outermost[i]] = i
+        for k in np.flatnonzero(dense).tolist():
+            element = lines[k][2]
+            if not inside[element]:
+                if outermost[element]:
+                    regions.add(narrowest[outermost[element]])
+                else:
+                    chosen.add(k)
+    inside = parser.within(regions)
+    chosen.update(k for k, line in enumerate(lines) if inside[line[2]])
     for k in sorted(chosen):
         while k and lines[k - 1][3] and k - 1 not in chosen:  # a title often stands just before its text
             k -= 1

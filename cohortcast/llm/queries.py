@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from . import (decontamination, html_text, line_dedup, lm_scoring, mixing, near_duplicates, personal_data,
                quality_rules, token_counts, toxicity)
+from ..session import stored
 from ..sources.tables import table_path
 
 #: Shares of the training mixture by domain and by language within a domain; sources share evenly.
@@ -87,9 +88,12 @@ def domain_of(source: Column) -> Column:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents of the training mixture, as many tokens as ``docs`` has, with their number of epochs."""
-    return mixing.mix_sources(docs, [domain_of(F.col("source")), F.col("lang"), F.col("source")], MIXTURE,
-                              tokens=F.regexp_count("text", F.lit(r"\S+")))
+    """Documents of the training mixture, as many tokens as ``docs`` has, with their number of epochs.
+
+    Tokens are those of the tokenizer, which encodes each document once; the counts are stored with the documents.
+    """
+    counted = stored(token_counts.count_section_tokens(docs).drop("sections"), "counted")
+    return mixing.mix_sources(counted, [domain_of(F.col("source")), F.col("lang"), F.col("source")], MIXTURE, tokens=F.col("n_tokens"))
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

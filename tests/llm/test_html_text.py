@@ -1,3 +1,5 @@
+import time
+
 from cohortcast.llm.html_text import extract_main_text, main_text
 
 BODY = "A long enough paragraph of the article, which says something about its subject in plain words. "
@@ -54,3 +56,17 @@ def test_wrappers_named_like_other_parts():
     assert main_text(f"<body><form>{body}{side}</form></body>") == expected
     comments = '<div class="comments">' + "<p>A comment that is longer than the story itself. </p>" * 90 + "</div>"
     assert main_text(f"<body><article>{body}</article>{comments}</body>") == expected
+
+
+def test_names_within_an_article_do_not_drop_its_text():
+    for title in ('<h2 id="discussion">Part</h2>', '<section id="discussion"><p>Part</p></section>', '<p class="share-price">Part</p>',
+                  '<header class="entry-header"><h1>Part</h1></header>', '<div class="entry-header"><h1>Part</h1></div>'):
+        assert main_text(f"<body><article>{title}<p>{BODY}</p></article></body>") == f"Part {BODY.strip()}"
+    assert main_text(f'<body><article><div class="ad">Buy</div><p>{BODY}</p></article></body>') == BODY.strip()
+
+
+def test_time_grows_in_proportion_to_nesting():
+    nested = lambda n: "".join(f"<div>line {k} of the text " for k in range(n))
+    started = time.process_time()
+    assert main_text(nested(20_000)).endswith("line 19999 of the text")
+    assert time.process_time() - started < 10  # over an hour if it grew with the square

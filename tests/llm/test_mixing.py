@@ -11,7 +11,9 @@ def shared_out(tree, weights, budget, path=()):
     if not isinstance(tree, dict):
         return {path: min(budget, tree)}
     capacity = lambda t: sum(map(capacity, t.values())) if isinstance(t, dict) else t
-    left = {k: weights.get((*path, k), 1.0) for k in tree}
+    listed = {k: weights[*path, k] for k in tree if (*path, k) in weights}
+    other = 0.05 * sum(listed.values()) / (len(tree) - len(listed)) if listed and len(listed) < len(tree) else 1.0
+    left = {k: listed.get(k, other) for k in tree}
     given = {}
     while left:
         full = [k for k in left if capacity(tree[k]) <= budget * left[k] / sum(left.values()) + 1e-9]
@@ -27,8 +29,8 @@ def shared_out(tree, weights, budget, path=()):
 
 @pytest.mark.parametrize("budget", [10.0, 900.0, 1500.0, 5000.0])
 def test_shortages_go_to_siblings_first(spark, budget):
-    tree = {"web": {"en": {"a": 500, "b": 40}, "de": {"c": 30}}, "books": {"en": {"d": 900}, "fr": {"e": 5, "f": 5}}}
-    weights = {("web",): 0.7, ("books",): 0.3, ("web", "en"): 0.5, ("web", "de"): 0.5}
+    tree = {"web": {"en": {"a": 500, "b": 40}, "de": {"c": 30}}, "books": {"en": {"d": 900}, "fr": {"e": 5, "f": 5}, "": {"g": 300}}, "odd": {"": {"h": 400}}}
+    weights = {("web",): 0.7, ("books",): 0.3, ("web", "en"): 0.5, ("web", "de"): 0.5, ("books", "en"): 0.6, ("books", "fr"): 0.4}
     leaves = [([d, l, s], n) for d, ls in tree.items() for l, ss in ls.items() for s, n in ss.items()]
     out = allocate(spark.createDataFrame(leaves, "path array<string>, tokens bigint"), 3, weights, budget, 1).collect()
     assert {tuple(r.path): r.target for r in out} == pytest.approx(shared_out(tree, weights, budget))
