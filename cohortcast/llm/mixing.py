@@ -20,17 +20,13 @@ def path(levels: list[Column]) -> Column:
     return F.array(*[F.coalesce(level.cast("string"), F.lit("")) for level in levels])
 
 
-#: Weight of all siblings without one, as a share of their listed siblings' weights.
-UNLISTED = 0.05
-
-
 def allocate(leaves: DataFrame, depth: int, weights: dict[tuple, float], budget: float | None,
-             max_epochs: int, unlisted: float = UNLISTED) -> DataFrame:
+             max_epochs: int) -> DataFrame:
     """``leaves`` (path, tokens) with the column ``target``, the tokens each leaf is to give.
 
-    ``weights`` holds the weight of nodes among their siblings by path.  Siblings without a weight share
-    ``unlisted`` times the weights of the others evenly; where none has one, all weigh the same.  Among
-    siblings in order of capacity per weight, each one's fair level is what is left of the budget
+    ``weights`` holds the weight of nodes among their siblings by path.  A node without a weight keeps
+    its natural share: it weighs as much per token as its listed siblings together.  Where no sibling has
+    a weight, all weigh the same.  Among siblings in order of capacity per weight, each one's fair level is what is left of the budget
     after all before it were filled, per weight left; the highest of these levels is the common one
     at which the siblings together take the whole budget.
     """
@@ -44,8 +40,8 @@ def allocate(leaves: DataFrame, depth: int, weights: dict[tuple, float], budget:
         above = F.slice("node", 1, level - 1) if level > 1 else F.lit(0)
         siblings = Window.partitionBy(above)
         own = own.withColumn("listed", F.try_element_at(given, F.array_join("node", "\x1f")))
-        others = F.sum("listed").over(siblings) * unlisted / F.count_if(F.col("listed").isNull()).over(siblings)
-        own = own.withColumn("weight", F.coalesce("listed", others, F.lit(1.0)))
+        per_token = F.sum("listed").over(siblings) / F.sum(F.when(F.col("listed").isNotNull(), F.col("held"))).over(siblings)
+        own = own.withColumn("weight", F.coalesce("listed", F.col("held") * per_token, F.lit(1.0)))
         before = siblings.orderBy(F.try_divide("held", "weight").asc_nulls_last(), "node").rowsBetween(
             Window.unboundedPreceding, -1)
         left = F.sum("weight").over(siblings) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
@@ -57,12 +53,10 @@ def allocate(leaves: DataFrame, depth: int, weights: dict[tuple, float], budget:
 
 
 def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[tuple, float], tokens: Column,
-                budget: float | None = None, max_epochs: int = 4, seed: int = 0, text: str = "text",
-                unlisted: float = UNLISTED) -> DataFrame:
+                budget: float | None = None, max_epochs: int = 4, seed: int = 0, text: str = "text") -> DataFrame:
     """The selected rows of ``docs`` with ``n_tokens`` and ``epochs``, how often the mixture repeats them.
 
-    ``levels`` are the tree's names per document from the top down; see ``allocate`` for ``weights`` and
-    ``unlisted``; ``budget`` is the size of the
+    ``levels`` are the tree's names per document from the top down; see ``allocate`` for ``weights``; ``budget`` is the size of the
     mixture in tokens, by default that of ``docs``.  A leaf gives whole epochs and then the start of
     one more: its documents in an order drawn from ``seed``, as long as they fit.  Rows that repeat
     one another are equal in that order and stay or go together.  Rows without tokens (null or empty
@@ -76,7 +70,7 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[tuple, floa
                        F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"),
                        F.xxhash64(F.lit(seed), F.col(text), *levels).alias("key")).where("n_tokens > 0")
     drawn = stored(rows.select("path", "n_tokens", "key"), "mixing")
-    leaves = allocate(drawn.groupBy("path").agg(F.sum("n_tokens").alias("tokens")), len(levels), weights, budget, max_epochs, unlisted)
+    leaves = allocate(drawn.groupBy("path").agg(F.sum("n_tokens").alias("tokens")), len(levels), weights, budget, max_epochs)
     leaves = stored(leaves.select(
         F.col("path").alias("leaf"), F.floor(F.col("target") / F.col("tokens") + 1e-9).alias("whole"),
         (F.col("target") - F.floor(F.col("target") / F.col("tokens") + 1e-9) * F.col("tokens")).alias("rest")), "mixing")

@@ -12,8 +12,8 @@ def shared_out(tree, weights, budget, path=()):
         return {path: min(budget, tree)}
     capacity = lambda t: sum(map(capacity, t.values())) if isinstance(t, dict) else t
     listed = {k: weights[*path, k] for k in tree if (*path, k) in weights}
-    other = 0.05 * sum(listed.values()) / (len(tree) - len(listed)) if listed and len(listed) < len(tree) else 1.0
-    left = {k: listed.get(k, other) for k in tree}
+    per_token = sum(listed.values()) / sum(capacity(tree[k]) for k in listed) if listed else None
+    left = {k: listed.get(k, per_token * capacity(tree[k]) if listed else 1.0) for k in tree}
     given = {}
     while left:
         full = [k for k in left if capacity(tree[k]) <= budget * left[k] / sum(left.values()) + 1e-9]
