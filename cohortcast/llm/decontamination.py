@@ -2,15 +2,18 @@
 
 The benchmark is indexed; every passage of the documents is a query.  An item's words carry their
 BM25 weight divided by the item's own total, so a passage that holds the whole item scores 1 and one
-threshold serves all items.  Items are indexed in small blocks with the largest weight of each word
-in the block.  The sum of these maxima bounds every item of the block, so most passages skip most
-blocks without looking at an item.  What reaches the threshold is verified word by word.
+threshold serves all items.  An inverted index leads from each word to the blocks of items that need
+it: without one of its weightiest words an item can't reach the threshold, so common words have few
+postings.  Each posting has the word's largest weight in the block, and their sum bounds every item of
+the block.  Only blocks whose bound reaches the threshold have their items scored, and what reaches it
+then is verified word by word.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +26,32 @@ from .text import ALPHANUMERIC, blocks, hash_spans, hash_windows, spans
 SEGMENT = 32
 BLOCK = 8
 #: Text of the items in one index; a larger benchmark is searched in several passes.
-INDEX_CHARS = 200_000
+INDEX_CHARS = 20_000_000
+#: Passages and blocks scored at a time.
+SCORED = 20_000
 K1, B = 1.2, 0.75
 GRAM = 3
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".?!\n"))
 
 
+@dataclass
+class Statistics:
+    """Word rarity and segment length over the whole benchmark, however it is dealt to indexes."""
+    words: np.ndarray       # sorted hashes of the vocabulary
+    held: np.ndarray        # segments with each word
+    segments: int
+    length: float           # mean words of a segment
+
+
 @dataclass
 class Index:
     words: np.ndarray       # sorted hashes of the vocabulary
-    weights: np.ndarray     # vocabulary + 1 rows (the last for other words), one column per segment
-    maxima: np.ndarray      # the same rows, one column per block of segments
+    postings: np.ndarray    # first posting of each word, and their number
+    blocks: np.ndarray      # block of each posting
+    maxima: np.ndarray      # largest weight of the word in the block
+    rest: np.ndarray        # per block, the most that words without a posting add
+    members: np.ndarray     # words of each segment, one row each; the vocabulary's size fills the rows up
+    weights: np.ndarray     # and their weights
     item_of: np.ndarray     # item of each segment
     lengths: np.ndarray     # words of each item
     questions: list         # hashed word groups of each item's question
@@ -46,44 +64,77 @@ def grams(words: np.ndarray) -> np.ndarray:
     return np.unique(hash_windows(words, min(GRAM, len(words)))) if len(words) else np.zeros(0, np.uint64)
 
 
-def build_index(ids: list, texts: list) -> Index | None:
-    """Index of the items that have words; the last sentence or line of an item is its answer.
+def read_items(texts: list) -> list[tuple[int, np.ndarray, int]]:
+    """(row, hashed words, first word of the answer) of the items that have words.
 
-    In an item of one sentence the last third counts as the answer.
+    The last sentence or line of an item is its answer; in an item of one sentence the last third counts.
     """
-    kept, items, questions, answers = [], [], [], []
-    column = pa.array(texts, pa.string())
-    row = 0
-    for data, offsets in blocks(column, lower=True):
+    items, row = [], 0
+    for data, offsets in blocks(pa.array(texts, pa.string()), lower=True):
         starts, ends, rows = spans(data, offsets, ALPHANUMERIC)
         hashes, stops = hash_spans(data, starts, ends), np.cumsum(_SENTENCE_ENDS[data])
         for k in range(len(offsets) - 1):
             of = slice(*np.searchsorted(rows, [k, k + 1]))
             words, sentence = hashes[of], stops[starts[of]]
             if len(words):
-                cut = int(np.searchsorted(sentence, sentence[-1])) or len(words) - max(1, len(words) // 3)
-                kept.append(ids[row + k])
-                items.append(words)
-                questions.append(grams(words[:cut]))
-                answers.append(grams(words[cut:]))
+                items.append((row + k, words, int(np.searchsorted(sentence, sentence[-1])) or len(words) - max(1, len(words) // 3)))
         row += len(offsets) - 1
+    return items
+
+
+def segments_of(items: list) -> tuple[list[np.ndarray], np.ndarray]:
+    """The items' words in segments of about equal length, and the item of each segment."""
+    parts = [np.array_split(words, math.ceil(len(words) / SEGMENT)) for _, words, _ in items]
+    return [part for of_item in parts for part in of_item], np.repeat(np.arange(len(items)), [len(p) for p in parts])
+
+
+def count_words(texts: list) -> Statistics:
+    segments, _ = segments_of(read_items(texts))
+    words, held = np.unique(np.concatenate([np.unique(s) for s in segments] or [np.zeros(0, np.uint64)]), return_counts=True)
+    return Statistics(words, held, len(segments), sum(map(len, segments)) / max(1, len(segments)))
+
+
+def added(one: Statistics, other: Statistics) -> Statistics:
+    words, of = np.unique(np.concatenate((one.words, other.words)), return_inverse=True)
+    n = one.segments + other.segments
+    return Statistics(words, np.bincount(of, np.concatenate((one.held, other.held)), len(words)).astype(np.int64), n,
+                      (one.length * one.segments + other.length * other.segments) / max(1, n))
+
+
+def build_index(ids: list, texts: list, threshold: float, known: Statistics | None = None) -> Index | None:
+    """Index of the items that have words, for passages that reach ``threshold`` of an item's weight."""
+    items = read_items(texts)
     if not items:
         return None
-    segments, item_of = [], []
-    for k, words in enumerate(items):
-        for part in np.array_split(words, math.ceil(len(words) / SEGMENT)):
-            segments.append(part)
-            item_of.append(k)
-    vocabulary = np.unique(np.concatenate(segments))
-    n = len(segments)
-    counts = np.stack([np.bincount(np.searchsorted(vocabulary, s), minlength=len(vocabulary)) for s in segments], 1)
-    held = (counts > 0).sum(1)
-    rarity = np.log1p((n - held + 0.5) / (held + 0.5))
-    lengths = counts.sum(0)
-    weights = rarity[:, None] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean()))
-    weights = np.vstack((weights / weights.sum(0), np.zeros(n))).astype(np.float32)
-    maxima = np.stack([weights[:, k:k + BLOCK].max(1) for k in range(0, n, BLOCK)], 1)
-    return Index(vocabulary, weights, maxima, np.array(item_of), np.array([len(w) for w in items]), questions, answers, kept)
+    known = known or count_words(texts)
+    segments, item_of = segments_of(items)
+    vocabulary, n = np.unique(np.concatenate(segments)), len(segments)
+    held = known.held[np.searchsorted(known.words, vocabulary)]
+    rarity = np.log1p((known.segments - held + 0.5) / (held + 0.5))
+    members, weights = np.full((n, SEGMENT), len(vocabulary)), np.zeros((n, SEGMENT))
+    for k, segment in enumerate(segments):
+        words, counts = np.unique(np.searchsorted(vocabulary, segment), return_counts=True)
+        members[k, :len(words)] = words
+        weights[k, :len(words)] = rarity[words] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(segment) / known.length))
+    weights /= weights.sum(1, keepdims=True)
+    # The lightest words that together stay below the threshold get no postings.
+    order = np.argsort(weights, axis=1, kind="stable")
+    light = np.empty((n, SEGMENT), bool)
+    np.put_along_axis(light, order, np.cumsum(np.take_along_axis(weights, order, 1), 1) < threshold - 1e-4, 1)
+    rest = np.maximum.reduceat((weights * light).sum(1), np.arange(0, n, BLOCK))
+    segment, place = np.nonzero(~light & (weights > 0))
+    key = members[segment, place] * len(rest) + segment // BLOCK
+    order = np.argsort(key, kind="stable")
+    key, first = np.unique(key[order], return_index=True)
+    maxima = np.maximum.reduceat(weights[segment, place][order], first)
+    return Index(vocabulary, np.searchsorted(key // len(rest), np.arange(len(vocabulary) + 1)), key % len(rest), maxima, rest,
+                 members, weights, item_of, np.array([len(w) for _, w, _ in items]),
+                 [grams(w[:cut]) for _, w, cut in items], [grams(w[cut:]) for _, w, cut in items], [ids[r] for r, _, _ in items])
+
+
+def expanded(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``counts`` of them, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
 def candidates(index: Index, words: np.ndarray, rows: np.ndarray, threshold: float) -> set[tuple[int, int, int]]:
@@ -93,30 +144,35 @@ def candidates(index: Index, words: np.ndarray, rows: np.ndarray, threshold: flo
     """
     if not len(words):
         return set()
-    known = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
-    known[index.words[known] != words] = len(index.words)
+    at = np.minimum(np.searchsorted(index.words, words), len(index.words) - 1)
+    hit = np.flatnonzero(index.words[at] == words)
     place = np.arange(len(words)) - np.searchsorted(rows, rows)
     chunks = np.flatnonzero(place % SEGMENT == 0)
-    found = known < len(index.words)
-    if not found.any():
-        return set()
-    bounds = np.zeros((len(chunks), index.maxima.shape[1]), np.float32)
-    hit = np.flatnonzero(found)
-    of = np.searchsorted(chunks, hit, "right") - 1
-    first = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
-    bounds[of[first]] = np.add.reduceat(index.maxima[known[hit]], first)
     ends = np.append(chunks[1:], len(words))
     paired = np.append(rows[chunks[1:]] == rows[chunks[:-1]], False)
-    bounds[:-1][paired[:-1]] += bounds[1:][paired[:-1]]
-    out = set()
-    passages, of_block = np.nonzero(bounds >= threshold - 1e-4)
-    last, distinct = -1, None
-    for p, b in zip(passages.tolist(), of_block.tolist()):
-        start, stop = int(chunks[p]), int(ends[p + 1] if paired[p] else ends[p])
-        if p != last:
-            last, distinct = p, np.unique(known[start:stop])
-        scores = index.weights[distinct, b * BLOCK:(b + 1) * BLOCK].sum(0)
-        out.update((start, stop, b * BLOCK + int(k)) for k in np.flatnonzero(scores >= threshold))
+    of = np.searchsorted(chunks, hit, "right") - 1
+    second = (of > 0) & paired[of - 1]  # a chunk also ends the passage before
+    size, n_blocks = len(index.words) + 1, len(index.rest)
+    held = np.unique(np.concatenate((of, of[second] - 1)) * size + np.concatenate((at[hit], at[hit][second])))
+    passage, word = held // size, held % size
+    counts = index.postings[word + 1] - index.postings[word]
+    posting = expanded(index.postings[word], counts)
+    key = np.repeat(passage, counts) * n_blocks + index.blocks[posting]
+    order = np.argsort(key, kind="stable")
+    key, first = np.unique(key[order], return_index=True)
+    if not len(key):
+        return set()
+    bounds = np.add.reduceat(index.maxima[posting][order], first) + index.rest[key % n_blocks]
+    key, out = key[bounds >= threshold - 1e-4], set()
+    for k in range(0, len(key), SCORED):
+        passage, block = key[k:k + SCORED] // n_blocks, key[k:k + SCORED] % n_blocks
+        inside = np.minimum(BLOCK, len(index.members) - block * BLOCK)
+        passage, segment = np.repeat(passage, inside), expanded(block * BLOCK, inside)
+        wanted = passage[:, None] * size + index.members[segment]
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        reached = (index.weights[segment] * found).sum(1) >= threshold - 1e-9
+        for p, s in zip(passage[reached].tolist(), segment[reached].tolist()):
+            out.add((int(chunks[p]), int(ends[p + 1] if paired[p] else ends[p]), s))
     return out
 
 
@@ -141,7 +197,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     existing column ``leaks`` is replaced.
 
     One index holds about ``INDEX_CHARS`` characters of items, which bounds what each task receives;
-    a larger benchmark is dealt to several indexes, and every passage is checked against each.
+    a larger benchmark is dealt to several indexes, and every passage is checked against each.  Word
+    rarity and lengths always come from the whole benchmark, so the result does not depend on that.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where(F.col("text").isNotNull())
@@ -150,9 +207,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     kind = items.schema["id"].dataType.simpleString()
     schema = f"array<struct<item:{kind},question_overlap:double,answer_overlap:double>>"
 
-    def search(part: int):
+    def dealt(part: int) -> tuple[list, list]:
         mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        shared = spark.sparkContext.broadcast(build_index([r[0] for r in mine], [r[1] for r in mine]))
+        return [r[0] for r in mine], [r[1] for r in mine]
+
+    known = reduce(added, (count_words(dealt(k)[1]) for k in range(parts))) if parts > 1 else None
+
+    def search(part: int):
+        shared = spark.sparkContext.broadcast(build_index(*dealt(part), threshold, known))
 
         @arrow_udf(schema)
         def leaks(texts: pa.Array) -> pa.Array:
