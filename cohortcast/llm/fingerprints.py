@@ -24,7 +24,7 @@ from .text import ALPHANUMERIC, blocks, hash_spans, mix, spans
 SAMPLES = 128
 DIGITS = 4
 #: Texts worked on at once: the more, the fewer words are drawn for again.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
