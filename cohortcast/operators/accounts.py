@@ -10,10 +10,10 @@ from ..functions.dates import local_date, local_day_bounds
 
 
 def account_cohorts(accounts: DataFrame, start=config.COHORT_START, end=config.COHORT_END,
-                    app_id: str = config.MAIN_APP_ID) -> DataFrame:
+                    app_id: str = config.MAIN_APP_ID, extra=()) -> DataFrame:
     """Main-app accounts registered on local dates ``start``..``end``, with their cohort date.
 
-    The app id matches exactly.  The date range is applied to the raw
+    The app id matches exactly; ``extra`` names more columns to keep.  The date range is applied to the raw
     registration timestamp (shifted bounds), so it reaches the Parquet scan.
     """
     lo, hi = local_day_bounds(start, end)
@@ -21,7 +21,7 @@ def account_cohorts(accounts: DataFrame, start=config.COHORT_START, end=config.C
                           & (F.col("register_time") >= F.lit(lo).cast("timestamp_ntz"))
                           & (F.col("register_time") < F.lit(hi).cast("timestamp_ntz")))
     return main.select("account_id", "register_time", local_date("register_time").alias("cohort_date"),
-                       "media_source", "campaign_id")
+                       "media_source", "campaign_id", *extra)
 
 
 def sample_accounts(cohorts: DataFrame, n: int = 1000, seed: str = "42") -> DataFrame:

@@ -57,7 +57,7 @@ def horizons_to_long(roi: DataFrame, as_of=config.AS_OF, keys=SEGMENT, horizons=
                     (F.col("age_days") >= F.col("day")).alias("mature")))
 
 
-def _growth_ratio(frm: int, to: int) -> Column:
+def growth_ratio(frm: int, to: int) -> Column:
     r_from, r_to = F.col(f"r_{frm}"), F.col(f"r_{to}")
     return F.when(r_from.isNotNull() & r_to.isNotNull() & (r_from != 0), safe_div(r_to - r_from, r_from))
 
@@ -73,7 +73,7 @@ def growth_factors(roi: DataFrame, as_of=config.AS_OF, keys=SEGMENT, pairs=confi
     hist = history(roi, as_of, history_ages)
     steps = F.array(*[
         F.struct(F.lit(f).alias("from_day"), F.lit(t).alias("to_day"),
-                 F.when(F.col("age_days") >= t, _growth_ratio(f, t)).alias("ratio"))
+                 F.when(F.col("age_days") >= t, growth_ratio(f, t)).alias("ratio"))
         for f, t in pairs
     ])
     return (hist.select(*keys, F.inline(steps))
@@ -87,7 +87,7 @@ def _with_segment_growth(hist: DataFrame, keys, pairs) -> DataFrame:
     """Attach each segment's growth factors ``g_{from}_{to}`` to its rows (one shuffle by segment)."""
     w = Window.partitionBy(*keys)
     return hist.withColumns({
-        f"g_{f}_{t}": F.avg(F.when(F.col("age_days") >= t, _growth_ratio(f, t))).over(w) for f, t in pairs
+        f"g_{f}_{t}": F.avg(F.when(F.col("age_days") >= t, growth_ratio(f, t))).over(w) for f, t in pairs
     })
 
 

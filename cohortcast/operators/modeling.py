@@ -68,6 +68,40 @@ def score_accounts(inputs: DataFrame, bank: DataFrame, names=config.BANK_FEATURE
                     "net_x", pred.alias("pred"))
 
 
+def bank_accuracy(features: DataFrame, bank: DataFrame, as_of=config.AS_OF, names=config.BANK_FEATURES) -> DataFrame:
+    """How far each model of ``bank`` missed the revenue of the accounts mature enough to judge it.
+
+    ``features`` needs net_y for every target day y, besides the inputs of ``account_model_inputs``.  Which
+    accounts count, and how their revenue varies, depends on the target day alone, so that is worked out
+    per target day and not per model.  Errors are summed per cohort date and model before the shuffle.
+    """
+    targets = bank.select("target_day").distinct()
+    days = sorted(int(c[3:]) for c in features.columns if c.startswith("net") and c[3:].isdigit())
+    age = F.datediff(as_date_col(as_of), F.col("cohort_date"))
+    actual = F.array(*[F.struct(F.lit(y).alias("target_day"), F.col(f"net{y}").alias("actual")) for y in days])
+    judged = features.select(F.inline(F.filter(actual, lambda a: age > a["target_day"] + 1))).join(F.broadcast(targets), "target_day")
+    means = judged.groupBy("target_day").agg(F.avg("actual").alias("mean_actual"), F.count(F.lit(1)).alias("accounts"))
+    off = F.col("actual") - F.col("mean_actual")
+    spread = judged.join(F.broadcast(means), "target_day").groupBy("target_day", "accounts", "mean_actual").agg(
+        F.sum(off * off).alias("sst"), F.avg(F.abs(off)).alias("deviation"))
+
+    inputs = account_model_inputs(features.withColumn("actuals", F.array(*[f"net{y}" for y in days])), keep=("cohort_date", "actuals"))
+    place = F.array_position(F.array(*[F.lit(y) for y in days]), F.col("target_day").cast("int")).cast("int")
+    scored = inputs.join(F.broadcast(aligned_bank(bank, names)), "available_day").where(age > F.col("target_day") + 1).select(
+        "available_day", "target_day", "cohort_date", (aligned_dot(names, F.col("intercept")) + F.col("net_x")).alias("pred"),
+        F.element_at("actuals", place).alias("actual"))
+    error = F.col("pred") - F.col("actual")
+    cohorts = scored.groupBy("available_day", "target_day", "cohort_date").agg(
+        F.sum("pred").alias("pred"), F.sum(error).alias("error"), F.sum(F.abs(error)).alias("size"), F.sum(error * error).alias("square"))
+    models = cohorts.groupBy("available_day", "target_day").agg(
+        F.sum("pred").alias("pred"), F.sum("size").alias("size"), F.sum("square").alias("sse"), F.sum(F.abs("error")).alias("by_cohort"))
+    n, mae = F.col("accounts"), F.col("size") / F.col("accounts")
+    return bank.select("available_day", "target_day").join(models, ["available_day", "target_day"], "left").join(spread, "target_day", "left").select(
+        F.col("available_day").cast("int"), F.col("target_day").cast("int"), F.coalesce(n, F.lit(0)).cast("long").alias("accounts"),
+        (F.col("pred") / n).alias("mean_predicted"), "mean_actual", mae.alias("mae"), (1 - safe_div(F.col("sse"), F.col("sst"))).alias("r2"),
+        safe_div(F.col("deviation") - mae, F.col("deviation")).alias("rel_mae"), (F.col("by_cohort") / n).alias("cohort_mae"))
+
+
 def cohort_prediction_sums(features: DataFrame, bank: DataFrame, known_days=config.KNOWN_DAYS, names=config.BANK_FEATURES,
                            keys=("cohort_date",)) -> DataFrame:
     """Per cohort (by default its date) and model: installs and the sum of account predictions.

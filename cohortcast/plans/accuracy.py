@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from .. import config
 from ..operators import accuracy as ac
+from ..operators.isotonic import monotone_grid
 from ..sources.tables import read_table, table_path
 from .forecasting import clean_roi
 
@@ -26,13 +27,20 @@ def recalibrate_error_grid(spark, data_dir, as_of=config.AS_OF) -> DataFrame:
                                 read_table(spark, data_dir, "roas_error_grid"))
 
 
-def run_grid_recalibration(spark, data_dir, out_dir: str, as_of=config.AS_OF) -> None:
+def monotone_error_grid(spark, data_dir, as_of=config.AS_OF) -> DataFrame:
+    """The measured grid, smoothed so that a larger or longer-observed cohort never gets a wider error band."""
+    return monotone_grid(recalibrate_error_grid(spark, data_dir, as_of))
+
+
+def run_grid_recalibration(spark, data_dir, out_dir: str, as_of=config.AS_OF, smooth: bool = False) -> None:
     """Write the new grid as table ``roas_error_grid`` of ``out_dir``, for the daily forecast to read.
 
-    A rerun replaces it.  ``out_dir`` is another folder than ``data_dir``, whose grid is an input.
+    With ``smooth`` it is the monotone one.  A rerun replaces it.  ``out_dir`` is another folder than
+    ``data_dir``, whose grid is an input.
     """
-    grid = recalibrate_error_grid(spark, data_dir, as_of).select("response_availability", "cohort_size", "d100")
-    grid.coalesce(1).write.mode("overwrite").parquet(table_path(out_dir, "roas_error_grid"))
+    grid = (monotone_error_grid(spark, data_dir, as_of).drop("d100").withColumnRenamed("smooth_d100", "d100") if smooth
+            else recalibrate_error_grid(spark, data_dir, as_of))
+    grid.select("response_availability", "cohort_size", "d100").coalesce(1).write.mode("overwrite").parquet(table_path(out_dir, "roas_error_grid"))
 
 
 # ---------------------------------------------------------------------------

@@ -13,8 +13,8 @@ from ..operators.events import valid_payment_rows, withdrawal_pairs
 from ..sources.tables import read_table
 
 
-def main_accounts(spark, data_dir, start=config.COHORT_START, end=config.COHORT_END) -> DataFrame:
-    return _account_cohorts(read_table(spark, data_dir, "accounts"), start, end)
+def main_accounts(spark, data_dir, start=config.COHORT_START, end=config.COHORT_END, extra=()) -> DataFrame:
+    return _account_cohorts(read_table(spark, data_dir, "accounts"), start, end, extra=extra)
 
 
 def events(spark, data_dir) -> DataFrame:

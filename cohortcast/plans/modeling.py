@@ -103,6 +103,13 @@ def predicted_vs_actual(spark, data_dir, as_of=config.AS_OF, available_day=7, ta
                     (F.col("actual") - F.col("pred")).alias("residual"))
 
 
+def account_bank_accuracy(spark, data_dir, as_of=config.AS_OF):
+    """Accuracy of every stored account model on accounts old enough to know the revenue it predicts."""
+    families = {**SCORING_FAMILIES, "net": config.TARGET_DAYS}
+    features = stored(hz.user_features(main_accounts(spark, data_dir), events(spark, data_dir), families), "bank-accuracy")
+    return md.bank_accuracy(features, stored_bank(spark, data_dir, "user"), as_of)
+
+
 def cohort_predicted_vs_actual(spark, data_dir, available_day=7):
     """Corrected day-28 ROAS of the stored cohort model beside the reported day-28 ROAS, per cohort date."""
     scored = score_correction_bank(spark, data_dir).where(F.col("available_day") == available_day)
