@@ -17,8 +17,10 @@ with the intercept b unpenalized (Owen's robust hybrid loss).  It is jointly con
 After every two such steps the fit leaps ahead along them (squared extrapolation); a leap that raises
 the objective is taken back.
 
-Each step is one pass over the cached training rows, shared by all models.  Tasks reduce their rows
-to one row of sums per model, and only these reach the driver, which solves the small systems.
+Each step needs sums over a model's rows.  A model with up to ``ROWS_IN_TASK`` distinct rows is fitted
+to its end in one task, and the tasks share out the models.  For the others each step is one pass over
+the cached training rows, shared by all models.  Tasks reduce their rows to one row of sums per model,
+and only these reach the driver, which solves the small systems.
 Equal rows are merged into one that carries their number, and models may share rows: a grid of
 configurations reads one copy of them, and a ``layout`` derives the rows of many models from one.
 """
@@ -34,11 +36,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import discard, scratch_path
+
 EPS_MIN = 1.0 + 1e-6
 #: A model is done after so many passes in a row that lower its objective by less than the tolerance.
 CALM_PASSES = 5
 FASTEST_SHRINK = 0.6
 LONGEST_LEAP = 16.0
+#: Distinct rows up to which one task fits a model by itself: a few megabytes.
+ROWS_IN_TASK = 10_000
+#: Rows times models that are worth a task of their own in a pass.
+WORK_PER_TASK = 200_000
 _SUMS = "model int, sums binary"
 
 
@@ -84,6 +92,12 @@ def _row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, n: np.ndarray, theta:
                            [w.sum(), n.sum(), w @ (inside * r * r), w @ ~inside, loss, w @ (r * r)]))
 
 
+def _whole(x: np.ndarray, y: np.ndarray, w: np.ndarray, n: np.ndarray) -> tuple:
+    """The rows without missing or infinite values."""
+    whole = np.isfinite(x).all(axis=1) & np.isfinite(y)
+    return (x, y, w, n) if whole.all() else (x[whole], y[whole], w[whole], n[whole])
+
+
 def _pass(data: DataFrame, layout: Layout, points: dict, params: dict, members: dict) -> dict:
     """Sums of every model at its current (theta, sigma), in one job."""
     of_group: dict = {}
@@ -95,9 +109,7 @@ def _pass(data: DataFrame, layout: Layout, points: dict, params: dict, members:
         totals: dict = {}
         for batch in batches:
             for group, x, y, w, n in layout(batch, set(of_group)):
-                whole = np.isfinite(x).all(axis=1) & np.isfinite(y)
-                if not whole.all():
-                    x, y, w, n = x[whole], y[whole], w[whole], n[whole]
+                x, y, w, n = _whole(x, y, w, n)
                 for m, theta, sigma, eps, used in of_group[group] if len(y) else ():
                     totals[m] = totals.get(m, 0.0) + _row_sums(x if used is None else x * used, y, w, n, theta, sigma, eps)
         yield packed(totals)
@@ -132,15 +144,57 @@ def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_it
     Returns {model: HuberModel}; models with fewer than ``min_rows`` rows are left out.  A fit ends
     when it has converged; one that has not after ``max_iter`` passes says so.
     """
-    if layout is None:
+    by_group = layout is None
+    if by_group:
         layout = grouped_rows(p)
         data = merged_rows(data.select(F.col("model").cast("int"), F.col("x").cast("array<double>"), F.col("y").cast("double"),
                                        F.col("w").cast("double")).where("y is not null and w > 0"))
-    data = data.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)  # few rows are read by few tasks
     masks = {m: (m, None) for m in params} if members is None else {
         m: (group, np.array([1.0, *map(float, used)])) for m, (group, used) in members.items()}
+    # Read from files, the rows don't drag the plan that made them through every pass.
+    path = scratch_path(spark, "training-rows")
+    data.hint("rebalance").write.parquet(path)
+    data = spark.read.schema(data.schema).parquet(path)
+    try:
+        sizes = dict(data.groupBy("model").count().collect()) if by_group else {}
+        small = {m for m in params if by_group and sizes.get(masks[m][0], 0) <= ROWS_IN_TASK}
+        fits = _fit_in_tasks(spark, data, p, {m: params[m] for m in small}, max_iter, tol, min_rows, masks) if small else {}
+        large = {m: of for m, of in params.items() if m not in small}
+        return fits | (_fit_in_passes(spark, data, p, large, max_iter, tol, min_rows, masks, layout) if large else {})
+    finally:
+        discard(spark, path)
+
+
+def _fit_in_tasks(spark, data, p, params, max_iter, tol, min_rows, members):
+    """Fits of models with few rows, each in one task."""
+    def fit(rows: pa.Table) -> pa.Table:
+        m = rows["fit"][0].as_py()
+        group, used = members[m]
+        batch = rows.combine_chunks().to_batches()[0]
+        _, x, y, w, n = next(grouped_rows(p)(batch, {group}))
+        x, y, w, n = _whole(x if used is None else x * used, y, w, n)
+        eps = max(params[m][1], EPS_MIN)
+        sums = lambda points: {m: _row_sums(x, y, w, n, *points[m], eps)} if len(y) else {}
+        found = [{"fit": m, **vars(f)} for f in _fit(sums, p, {m: params[m]}, max_iter, tol, min_rows).values()]
+        return pa.Table.from_pylist(found, schema=fitted)
+
+    fitted = pa.schema({"fit": pa.int32(), "intercept": pa.float64(), "coefficients": pa.list_(pa.float64()), "scale": pa.float64(),
+                        "objective": pa.float64(), "iterations": pa.int32(), "rows": pa.float64(), "converged": pa.bool_()})
+    models = spark.createDataFrame([(m, members[m][0]) for m in params], "fit int, model int")
+    tasks = min(len(params), 4 * spark.sparkContext.defaultParallelism)
+    fits = data.join(F.broadcast(models), "model").repartition(tasks, "fit").groupBy("fit").applyInArrow(
+        fit, "fit int, intercept double, coefficients array<double>, scale double, objective double, iterations int, rows double, converged boolean")
+    return {r.pop("fit"): HuberModel(**r) for r in fits.toArrow().to_pylist()}
+
+
+def _fit_in_passes(spark, data, p, params, max_iter, tol, min_rows, members, layout):
+    """Fits of models with many rows, a pass over all rows for each step."""
+    tasks = min(spark.sparkContext.defaultParallelism, -(-data.count() * len(params) // WORK_PER_TASK))
+    if tasks > data.rdd.getNumPartitions():
+        data = data.repartition(tasks)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(data, p, params, max_iter, tol, min_rows, masks, layout)
+        return _fit(lambda points: _pass(data, layout, points, params, members), p, params, max_iter, tol, min_rows)
     finally:
         data.unpersist()
 
@@ -155,9 +209,10 @@ def _leap(trail: list, to: np.ndarray) -> tuple[np.ndarray, float]:
     return to.T @ ahead[:-1] * trail[-1][1], float(np.exp(ahead[-1]))
 
 
-def _fit(data, p, params, max_iter, tol, min_rows, members, layout):
+def _fit(sums_at: Callable[[dict], dict], p, params, max_iter, tol, min_rows):
+    """The fits, by steps from the sums that ``sums_at`` gives for {model: (theta, sigma)}."""
     n = (p + 1) ** 2
-    first = _pass(data, layout, {m: (np.zeros(p + 1), 1e150) for m in params}, params, members)
+    first = sums_at({m: (np.zeros(p + 1), 1e150) for m in params})
     points, scaling, floor = {}, {}, {}
     for m, sums in first.items():
         weight, rows, *_, squares = sums[n + p + 1:]
@@ -177,7 +232,7 @@ def _fit(data, p, params, max_iter, tol, min_rows, members, layout):
     for step in range(1, max_iter + 1):
         if not active:
             break
-        for m, sums in _pass(data, layout, {m: points[m] for m in active}, params, members).items():
+        for m, sums in sums_at({m: points[m] for m in active}).items():
             theta, sigma = points[m]
             alpha, eps = params[m][0], max(params[m][1], EPS_MIN)
             weight, _, inner, outer, loss, _ = sums[n + p + 1:]

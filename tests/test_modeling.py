@@ -14,6 +14,7 @@ from cohortcast.operators import huber as hb
 from cohortcast.operators import modeling as md
 from cohortcast.operators.reported import regression_metrics
 from cohortcast.plans import modeling as pm
+from cohortcast.session import stored
 from cohortcast.sources.model_bank import bank_terms, read_bank, store_bank, terms_to_models, validate_bank
 
 
@@ -207,7 +208,8 @@ def test_metrics_by_hand(spark):
 
 def test_merged_accounts_give_the_training_rows_of_every_pair(spark, sf001):
     """Reading the pairs off merged accounts equals the exploded training rows, counted."""
-    features, pairs = pm.account_features(spark, sf001), [(7, 14), (14, 28), (35, 100)]
+    # Stored, since sums worked out twice may differ in their last digits.
+    features, pairs = stored(pm.account_features(spark, sf001), "account-features"), [(7, 14), (14, 28), (35, 100)]
     merged = md.merged_training_accounts(features, config.AS_OF, pairs).toArrow().combine_chunks().to_batches()[0]
     found = {k: Counter() for k in range(3)}
     for k, x, y, w, n in md.pair_layout(pairs)(merged, {0, 1, 2}):
@@ -227,3 +229,23 @@ def test_equal_rows_count_as_often_as_they_occur(spark):
     fit = hb.fit_huber(spark, df, 2, {0: (0.1, 1.5)}, min_rows=200)[0]
     assert fit.rows == 200 and hb.huber_objective(x, y, np.ones(200), fit.intercept, fit.coefficients, fit.scale, 0.1, 1.5) \
         <= _local_huber(x, y, np.ones(200), 0.1, 1.5, 3000) * (1 + 1e-4)
+
+
+def test_models_with_few_rows_are_fitted_in_few_jobs(spark, monkeypatch):
+    """One task fits a small model to its end; the passes that large models need give the same fit."""
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(60, 2)), rng.standard_t(2, size=60)
+    df = spark.createDataFrame([(m, v.tolist(), float(t), 1.0) for m in range(3) for v, t in zip(x * (m + 1), y)],
+                               "model int, x array<double>, y double, w double")
+    params = {m: (0.1, 1.2) for m in range(3)}
+    spark.sparkContext.setJobGroup("small-fits", "fits of three small models")
+    try:
+        small = hb.fit_huber(spark, df, 2, params)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-fits")) <= 12 < small[0].iterations
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr(hb, "ROWS_IN_TASK", 0)
+    large = hb.fit_huber(spark, df, 2, params)
+    for m in params:
+        assert small[m].converged and small[m].objective == pytest.approx(large[m].objective, rel=1e-6)
+        assert small[m].coefficients == pytest.approx(large[m].coefficients, abs=1e-3)
