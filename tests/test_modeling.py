@@ -249,3 +249,10 @@ def test_models_with_few_rows_are_fitted_in_few_jobs(spark, monkeypatch):
     for m in params:
         assert small[m].converged and small[m].objective == pytest.approx(large[m].objective, rel=1e-6)
         assert small[m].coefficients == pytest.approx(large[m].coefficients, abs=1e-3)
+
+
+def test_cohort_steps_read_stored_features(spark, sf001):
+    """The roll-ups start from stored account features, so later plans don't repeat the work on the event log."""
+    features, _, recon = pm._cohort_tables(spark, sf001)
+    assert "Aggregate" not in features._jdf.queryExecution().optimizedPlan().toString()
+    assert "game_events" not in "".join(recon.inputFiles())
