@@ -256,3 +256,10 @@ def test_cohort_steps_read_stored_features(spark, sf001):
     features, _, recon = pm._cohort_tables(spark, sf001)
     assert "Aggregate" not in features._jdf.queryExecution().optimizedPlan().toString()
     assert "game_events" not in "".join(recon.inputFiles())
+
+
+@pytest.mark.parametrize("query", ["cohort_leaderboard"])
+def test_cohort_training_works_out_account_features_once(spark, sf001, monkeypatch, query):
+    built, features = [], pm.scoring_features
+    monkeypatch.setattr(pm, "scoring_features", lambda *a: built.append(a) or features(*a))
+    assert getattr(pm, query)(spark, sf001).count() > 100 and len(built) == 1
