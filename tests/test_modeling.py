@@ -258,7 +258,7 @@ def test_cohort_steps_read_stored_features(spark, sf001):
     assert "game_events" not in "".join(recon.inputFiles())
 
 
-@pytest.mark.parametrize("query", ["cohort_leaderboard"])
+@pytest.mark.parametrize("query", ["cohort_leaderboard", "cohort_correction_training"])
 def test_cohort_training_works_out_account_features_once(spark, sf001, monkeypatch, query):
     built, features = [], pm.scoring_features
     monkeypatch.setattr(pm, "scoring_features", lambda *a: built.append(a) or features(*a))
