@@ -30,11 +30,15 @@ def split_valid(raw: DataFrame):
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def earliest_copy(valid: DataFrame) -> DataFrame:
-    """One row per event_uuid: the copy with the earliest received_time."""
-    rest = [c for c in COLUMNS if c not in ("event_uuid", "received_time")]
+def earliest_copy(valid: DataFrame, last: str = COLUMNS[-1]) -> DataFrame:
+    """One row per event_uuid: the copy with the earliest received_time, with the columns up to ``last``.
+
+    Ties go by the columns in table order, so leaving out the last ones never changes the others' values.
+    """
+    columns = COLUMNS[:COLUMNS.index(last) + 1]
+    rest = [c for c in columns if c not in ("event_uuid", "received_time")]
     best = valid.groupBy("event_uuid").agg(F.min(F.struct("received_time", *rest)).alias("_r"))
-    return best.select(*[F.col("event_uuid") if c == "event_uuid" else F.col(f"_r.{c}").alias(c) for c in COLUMNS])
+    return best.select(*[F.col("event_uuid") if c == "event_uuid" else F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def clean_events(raw: DataFrame):

@@ -26,6 +26,11 @@ def test_late_arrival_matches_sql(spark, odd):
     assert_matches_sql(pc.late_arrival_profile(spark, odd), odd, pev.LATE_ARRIVAL_PROFILE_SQL, ["event_date", "band"])
 
 
+def test_late_arrival_reads_only_the_columns_it_needs(spark, odd):
+    plan = pc.late_arrival_profile(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "received_time" in plan and "net_amount" not in plan and "revenue" not in plan
+
+
 def _rows(uuid, received, name="order_pay", date=dt.date(2024, 1, 1)):
     r = {f.name: None for f in GAME_EVENTS.fields}
     r.update(event_uuid=uuid, account_id="a", event_name=name, event_time=dt.datetime(2024, 1, 1, 1),
