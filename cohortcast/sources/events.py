@@ -3,8 +3,8 @@
 A row is invalid when its date partition is null or its event name is not a
 known one; invalid rows go to a quarantine with a reason.  Among valid rows,
 repeated deliveries of one ``event_uuid`` collapse to the copy with the earliest
-``received_time`` (a min over a struct that leads with ``received_time``; it
-combines map-side and shuffles by the uuid hash, so no account is hot here).
+``received_time`` (a min over a struct that leads with ``received_time``; rows
+are dealt out by the uuid hash, so no account is hot here).
 """
 
 from __future__ import annotations
@@ -30,6 +30,18 @@ def split_valid(raw: DataFrame):
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def _dealt_by_uuid(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of one event_uuid in one task, over more tasks the larger the log is.
+
+    A min over a struct sorts its rows in memory.  Dealt out beforehand, they are sorted once, and a task
+    has at most about a quarter of what a task reads from files.
+    """
+    tasks = 4 * rows.rdd.getNumPartitions()
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, "event_uuid")
+    return rows.repartition("event_uuid")
+
+
 def earliest_copy(valid: DataFrame, last: str = COLUMNS[-1]) -> DataFrame:
     """One row per event_uuid: the copy with the earliest received_time, with the columns up to ``last``.
 
@@ -37,7 +49,7 @@ def earliest_copy(valid: DataFrame, last: str = COLUMNS[-1]) -> DataFrame:
     """
     columns = COLUMNS[:COLUMNS.index(last) + 1]
     rest = [c for c in columns if c not in ("event_uuid", "received_time")]
-    best = valid.groupBy("event_uuid").agg(F.min(F.struct("received_time", *rest)).alias("_r"))
+    best = _dealt_by_uuid(valid.select(*columns)).groupBy("event_uuid").agg(F.min(F.struct("received_time", *rest)).alias("_r"))
     return best.select(*[F.col("event_uuid") if c == "event_uuid" else F.col(f"_r.{c}").alias(c) for c in columns])
 
 

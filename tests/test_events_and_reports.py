@@ -38,6 +38,17 @@ def _rows(uuid, received, name="order_pay", date=dt.date(2024, 1, 1)):
     return r
 
 
+def test_larger_logs_are_dealt_over_more_tasks(spark):
+    """The sorted share of a task must not grow with the log."""
+    d0 = dt.datetime(2024, 1, 1, 2)
+    rows = [tuple(_rows(f"u{i % 30}", d0 + dt.timedelta(hours=i)).values()) for i in range(60)]
+    raw = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), GAME_EVENTS)
+    clean = sev.clean_events(raw)[0]
+    assert clean.rdd.getNumPartitions() == 80 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["event_uuid"]: r["received_time"] for r in clean.collect()} == {
+        f"u{i}": d0 + dt.timedelta(hours=i) for i in range(30)}
+
+
 def test_merge_resumes_without_duplicates_or_losses(spark):
     d0 = dt.datetime(2024, 1, 1, 2)
     raw = spark.createDataFrame([
