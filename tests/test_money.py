@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import money as mo
 from cohortcast.plans import money as pm
+from cohortcast.sources.events import clean_events
 from cohortcast.sources.schemas import GAME_EVENTS
 
 from .compare import assert_matches_sql
@@ -31,6 +32,16 @@ def made_up_events(spark, rows):
     return spark.createDataFrame([tuple(row.get(f.name) for f in GAME_EVENTS.fields) for row in rows], GAME_EVENTS)
 
 
+def test_sessions_of_larger_logs_come_from_more_tasks(spark):
+    """The events of a task, which it sorts in memory, must not grow with the log."""
+    rows = [(str(k), "a", "game_start", NOON, NOON.date(), NOON) + (None,) * (len(GAME_EVENTS.fields) - 6) for k in range(40)]
+    log = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), GAME_EVENTS)
+    sessions = mo.player_sessions(clean_events(log)[0])
+    assert "hashpartitioning(event_uuid" in (plan := sessions._jdf.queryExecution().executedPlan().toString())
+    assert ", 80), REPARTITION_BY_NUM" in plan
+    assert [r.events for r in sessions.collect()] == [40]
+
+
 def test_exactly_thirty_minutes_stay_in_the_session(spark):
     after = [0, 30, 60, 90.001]
     events = made_up_events(spark, [{"event_uuid": str(k), "account_id": "a", "event_name": "game_start", "game_id": f"g{k % 2}",
