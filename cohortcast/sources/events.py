@@ -101,7 +101,9 @@ def append_new_events(spark, events: DataFrame, table_path: str, batch: str) ->
             known = spark.read.option("basePath", table_path).schema(GAME_EVENTS).parquet(*paths).select("event_uuid")
             new = events.join(known, "event_uuid", "left_anti")
         if parts:
-            new.select(*COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
+            # One task writes all rows of a type and date, unless they are many: making files takes most of the time.
+            (new.select(*COLUMNS).hint("rebalance", *PARTITION_COLUMNS).write.mode("append")
+             .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
             (events.select("event_uuid", F.lit(batch).alias("batch")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger))
     finally:

@@ -49,6 +49,17 @@ def test_larger_logs_are_dealt_over_more_tasks(spark):
         f"u{i}": d0 + dt.timedelta(hours=i) for i in range(30)}
 
 
+def test_appended_events_make_one_file_per_type_and_date(spark):
+    d0 = dt.datetime(2024, 1, 1, 2)
+    rows = [tuple(_rows(f"u{i}", d0, date=dt.date(2024, 1, 1 + i // 2 % 2)).values()) for i in range(40)]
+    table = os.path.join(tempfile.mkdtemp(prefix="append-"), "events")
+    sev.append_new_events(spark, spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), GAME_EVENTS), table, "b1")
+    files = sorted(os.path.basename(folder) for folder, _, names in os.walk(table) for n in names
+                   if n.startswith("part-") and n.endswith(".parquet"))
+    assert files == ["event_date=2024-01-01", "event_date=2024-01-02"]
+    assert sev.read_clean_events(spark, table).count() == 40
+
+
 def test_merge_resumes_without_duplicates_or_losses(spark):
     d0 = dt.datetime(2024, 1, 1, 2)
     raw = spark.createDataFrame([
