@@ -18,7 +18,8 @@ After every two such steps the fit leaps ahead along them (squared extrapolation
 the objective is taken back.
 
 Each step needs sums over a model's rows.  A model with up to ``ROWS_IN_TASK`` distinct rows is fitted
-to its end in one task, and the tasks share out the models.  For the others each step is one pass over
+to its end in one task, and the tasks share out the models.  So are models that read the same rows through
+a ``layout``, up to ``SHARED_ROWS_IN_TASK``.  For the others each step is one pass over
 the cached training rows, shared by all models.  Tasks reduce their rows to one row of sums per model,
 and only these reach the driver, which solves the small systems.
 Equal rows are merged into one that carries their number, and models may share rows: a grid of
@@ -45,6 +46,8 @@ FASTEST_SHRINK = 0.6
 LONGEST_LEAP = 16.0
 #: Distinct rows up to which one task fits a model by itself: a few megabytes.
 ROWS_IN_TASK = 10_000
+#: The same for rows that all models share: some ten megabytes, as they are wider.
+SHARED_ROWS_IN_TASK = 50_000
 #: Rows times models that are worth a task of their own in a pass.
 WORK_PER_TASK = 200_000
 _SUMS = "model int, sums binary"
@@ -159,32 +162,59 @@ def fit_huber(spark: SparkSession, data: DataFrame, p: int, params: dict, max_it
         sizes = dict(data.groupBy("model").count().collect()) if by_group else {}
         small = {m for m in params if by_group and sizes.get(masks[m][0], 0) <= ROWS_IN_TASK}
         fits = _fit_in_tasks(spark, data, p, {m: params[m] for m in small}, max_iter, tol, min_rows, masks) if small else {}
+        if not by_group and data.count() <= SHARED_ROWS_IN_TASK:
+            return _fit_on_copies(spark, data, p, params, max_iter, tol, min_rows, masks, layout)
         large = {m: of for m, of in params.items() if m not in small}
         return fits | (_fit_in_passes(spark, data, p, large, max_iter, tol, min_rows, masks, layout) if large else {})
     finally:
         discard(spark, path)
 
 
+_FITTED = pa.schema({"fit": pa.int32(), "intercept": pa.float64(), "coefficients": pa.list_(pa.float64()), "scale": pa.float64(),
+                     "objective": pa.float64(), "iterations": pa.int32(), "rows": pa.float64(), "converged": pa.bool_()})
+_FITTED_COLUMNS = ("fit int, intercept double, coefficients array<double>, scale double, objective double, iterations int, "
+                   "rows double, converged boolean")
+
+
+def _fit_here(m: int, batch: pa.RecordBatch, layout: Layout, p, params, max_iter, tol, min_rows, members) -> list:
+    """The fit of one model on the rows at hand, as a list of one, or of none without enough rows."""
+    group, used = members[m]
+    eps = max(params[m][1], EPS_MIN)
+    for _, x, y, w, n in layout(batch, {group}):
+        x, y, w, n = _whole(x if used is None else x * used, y, w, n)
+        sums = lambda points: {m: _row_sums(x, y, w, n, *points[m], eps)} if len(y) else {}
+        return [{"fit": m, **vars(f)} for f in _fit(sums, p, {m: params[m]}, max_iter, tol, min_rows).values()]
+    return []
+
+
+def _models(fits: DataFrame) -> dict:
+    return {r.pop("fit"): HuberModel(**r) for r in fits.toArrow().to_pylist()}
+
+
 def _fit_in_tasks(spark, data, p, params, max_iter, tol, min_rows, members):
     """Fits of models with few rows, each in one task."""
     def fit(rows: pa.Table) -> pa.Table:
-        m = rows["fit"][0].as_py()
-        group, used = members[m]
         batch = rows.combine_chunks().to_batches()[0]
-        _, x, y, w, n = next(grouped_rows(p)(batch, {group}))
-        x, y, w, n = _whole(x if used is None else x * used, y, w, n)
-        eps = max(params[m][1], EPS_MIN)
-        sums = lambda points: {m: _row_sums(x, y, w, n, *points[m], eps)} if len(y) else {}
-        found = [{"fit": m, **vars(f)} for f in _fit(sums, p, {m: params[m]}, max_iter, tol, min_rows).values()]
-        return pa.Table.from_pylist(found, schema=fitted)
+        found = _fit_here(rows["fit"][0].as_py(), batch, grouped_rows(p), p, params, max_iter, tol, min_rows, members)
+        return pa.Table.from_pylist(found, schema=_FITTED)
 
-    fitted = pa.schema({"fit": pa.int32(), "intercept": pa.float64(), "coefficients": pa.list_(pa.float64()), "scale": pa.float64(),
-                        "objective": pa.float64(), "iterations": pa.int32(), "rows": pa.float64(), "converged": pa.bool_()})
     models = spark.createDataFrame([(m, members[m][0]) for m in params], "fit int, model int")
     tasks = min(len(params), 4 * spark.sparkContext.defaultParallelism)
-    fits = data.join(F.broadcast(models), "model").repartition(tasks, "fit").groupBy("fit").applyInArrow(
-        fit, "fit int, intercept double, coefficients array<double>, scale double, objective double, iterations int, rows double, converged boolean")
-    return {r.pop("fit"): HuberModel(**r) for r in fits.toArrow().to_pylist()}
+    return _models(data.join(F.broadcast(models), "model").repartition(tasks, "fit").groupBy("fit").applyInArrow(fit, _FITTED_COLUMNS))
+
+
+def _fit_on_copies(spark, data, p, params, max_iter, tol, min_rows, members, layout):
+    """Fits of models that share few rows: each task takes a copy of the rows and its share of the models."""
+    shares = min(len(params), 2 * spark.sparkContext.defaultParallelism)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        batch = rows.combine_chunks().to_batches()[0]
+        found = [f for m in sorted(params)[rows["share"][0].as_py()::shares]
+                 for f in _fit_here(m, batch, layout, p, params, max_iter, tol, min_rows, members)]
+        return pa.Table.from_pylist(found, schema=_FITTED)
+
+    copies = data.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return _models(copies.repartitionByRange(shares, "share").groupBy("share").applyInArrow(fit, _FITTED_COLUMNS))
 
 
 def _fit_in_passes(spark, data, p, params, max_iter, tol, min_rows, members, layout):

@@ -251,6 +251,25 @@ def test_models_with_few_rows_are_fitted_in_few_jobs(spark, monkeypatch):
         assert small[m].coefficients == pytest.approx(large[m].coefficients, abs=1e-3)
 
 
+def test_models_that_share_few_rows_are_fitted_in_one_job(spark, monkeypatch):
+    """Sharing copies of the rows gives the fits of a pass for each step, and needs no such passes."""
+    rng = np.random.default_rng(3)
+    rows = [(k % 4, [float(v) for v in rng.normal(size=2)], float(rng.normal()), 1.0, 1.0) for k in range(400)]
+    df = spark.createDataFrame(rows, "model int, x array<double>, y double, w double, n double")
+    params = {m: (0.1, 1.5) for m in range(5)}        # no row belongs to the last one
+
+    def no_pass(*_):
+        raise AssertionError("a pass over all rows")
+    with monkeypatch.context() as patch:
+        patch.setattr(hb, "_pass", no_pass)
+        shared = hb.fit_huber(spark, df, 2, params, layout=hb.grouped_rows(2))
+    monkeypatch.setattr(hb, "SHARED_ROWS_IN_TASK", 0)
+    passes = hb.fit_huber(spark, df, 2, params, layout=hb.grouped_rows(2))
+    assert shared.keys() == passes.keys() == {0, 1, 2, 3}
+    for m, fit in shared.items():
+        assert fit.rows == 100 and fit.converged and abs(fit.objective - passes[m].objective) <= 1e-6 * fit.objective
+
+
 def test_cohort_steps_read_stored_features(spark, sf001):
     """The roll-ups start from stored account features, so later plans don't repeat the work on the event log."""
     features, _, recon = pm._cohort_tables(spark, sf001)
