@@ -130,15 +130,27 @@ def reingest_dates(raw: DataFrame, first: str, last: str, table_path: str, quara
         empty.write.mode("overwrite").parquet(f"{table_path}/event_name={name}/event_date={date}")
 
 
+def _add_waiting(events: DataFrame, table_path: str) -> None:
+    """Append events to the partitions of their own dates, one file for each event type and date."""
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.rdd.getNumPartitions())
+    (events.select(*COLUMNS).repartition(tasks, *PARTITION_COLUMNS).write.mode("append")
+     .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
+
+
 def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: str, mark_path: str,
                       batch_days: int = 1) -> int:
     """Upsert raw rows into the clean table in received-time batches, resuming from the recorded mark.
 
     One pass over the rows received since the mark keeps the earliest copy of each event, leaves out
-    events that the table holds and stores the rest by batch.  The batches are then added in
-    received-time order, each reading only its own rows, and the mark moves on after each.  A restart
-    begins at the mark; events of a batch that was added without its mark are found in the table, so
-    nothing is added twice.  Returns the number of batches added.
+    events that the table holds and stores the rest by batch beside the table.  The batches are then
+    added in received-time order, each reading only its own rows, and the mark moves on after each.
+
+    Events dated outside the days of their batch, most of them late, scatter over many dates.  They wait
+    in the stored batches until the last one is added and then go to their dates together, as making a
+    file for each batch, type and date would take most of the time.  Until then the mark also names the
+    folder where they wait.  A restart first adds those that the table lacks and goes on at the mark; events of a
+    batch that was added without its mark are found in the table, so nothing is added twice or lost.
+    Returns the number of batches added.
 
     Rows that arrive later for a day behind the mark are not seen; run the merge when a day is complete.
     """
@@ -146,27 +158,40 @@ def merge_late_events(spark, raw: DataFrame, table_path: str, quarantine_path: s
 
     from ..session import discard, scratch_path
     from .files import exists, list_dirs, read_text, write_text
-    mark = read_text(spark, mark_path)
-    if mark:
-        raw = raw.where(F.col("received_time") >= F.lit(dt.datetime.fromisoformat(mark.strip())).cast("timestamp_ntz"))
     epoch = dt.date(1970, 1, 1)
+
+    def unknown(events: DataFrame) -> DataFrame:
+        if not exists(spark, table_path):
+            return events
+        return events.join(spark.read.schema(GAME_EVENTS).parquet(table_path).select("event_uuid"), "event_uuid", "left_anti")
+
+    mark, *waiting = (read_text(spark, mark_path) or "").split("\n")
+    if mark:
+        since = F.lit(dt.datetime.fromisoformat(mark.strip())).cast("timestamp_ntz")
+        if waiting:
+            stopped = spark.read.schema(GAME_EVENTS).parquet(waiting[0])
+            _add_waiting(unknown(stopped.where(F.col("received_time") < since)), table_path)
+            write_text(spark, mark_path, mark)
+        raw = raw.where(F.col("received_time") >= since)
     batch = F.floor(F.datediff(F.col("received_time"), F.lit(epoch)) / batch_days).cast("int")
-    end_of = lambda number: dt.datetime.combine(epoch + dt.timedelta(days=(number + 1) * batch_days), dt.time()).isoformat()
-    last = raw.agg(F.max(batch)).first()[0]
+    end_of = lambda first_day: dt.datetime.combine(first_day + dt.timedelta(days=batch_days), dt.time()).isoformat()
+    first_day = F.date_add(F.lit(epoch), batch * batch_days)
+    last = raw.agg(F.max(first_day)).first()[0]
     if last is None:
         return 0
     clean, quarantine = clean_events(raw)
-    if exists(spark, table_path):
-        clean = clean.join(spark.read.schema(GAME_EVENTS).parquet(table_path).select("event_uuid"), "event_uuid", "left_anti")
     (quarantine.withColumn("batch", F.concat(F.lit("received-"), batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine_path))
-    staged = scratch_path(spark, "received-batches")
-    clean.withColumn("batch", batch).hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
-    numbers = sorted(int(name.removeprefix("batch=")) for name in list_dirs(spark, staged) if name.startswith("batch="))
-    for number in numbers:
-        rows = spark.read.schema(GAME_EVENTS).parquet(f"{staged}/batch={number}")
+    staged = scratch_path(spark, "received-batches", beside=table_path)
+    unknown(clean).withColumn("first_day", first_day).hint("rebalance", "first_day").write.partitionBy("first_day").parquet(staged)
+    days = sorted(dt.date.fromisoformat(name.removeprefix("first_day=")) for name in list_dirs(spark, staged) if name.startswith("first_day="))
+    of_batch = lambda first: F.col("event_date").between(first, F.date_add(first, batch_days - 1))
+    for day in days:
+        rows = spark.read.schema(GAME_EVENTS).parquet(f"{staged}/first_day={day}").where(of_batch(F.lit(day)))
         rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
-        write_text(spark, mark_path, end_of(number))
+        write_text(spark, mark_path, f"{end_of(day)}\n{staged}")
+    if days:
+        _add_waiting(spark.read.schema(GAME_EVENTS).parquet(staged).where(~of_batch(F.col("first_day").cast("date"))), table_path)
     write_text(spark, mark_path, end_of(last))
     discard(spark, staged)
-    return len(numbers)
+    return len(days)

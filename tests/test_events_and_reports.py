@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.plans import backfill as pbf
@@ -11,6 +12,8 @@ from cohortcast.plans import cohorts as pc
 from cohortcast.plans import events as pev
 from cohortcast.plans import forecasting as pfo
 from cohortcast.sources import events as sev
+from cohortcast.sources import files
+from cohortcast.sources.files import write_text
 from cohortcast.sources.reports import read_reports, write_report, written_run_dates
 from cohortcast.sources.schemas import GAME_EVENTS
 from cohortcast.sources.tables import read_table
@@ -86,6 +89,44 @@ def test_merge_resumes_without_duplicates_or_losses(spark):
     assert kept["u1"] == d0
 
 
+def _late_log(spark):
+    """Each of six days receives an event of its own date and one of 1 January."""
+    days = [dt.datetime(2024, 1, 1 + i, 2) for i in range(6)]
+    return spark.createDataFrame([_rows(f"{kind}{d.day}", d, date=date) for d in days
+                                  for kind, date in (("own", d.date()), ("late", days[0].date()))], GAME_EVENTS)
+
+
+def test_late_events_of_many_batches_share_a_file(spark):
+    work = tempfile.mkdtemp(prefix="merge-")
+    table, quarantine, mark = (os.path.join(work, n) for n in ("t", "q", "mark"))
+    assert sev.merge_late_events(spark, _late_log(spark), table, quarantine, mark) == 6
+    parts = [n for n in os.listdir(f"{table}/event_name=order_pay/event_date=2024-01-01") if n.endswith(".parquet")]
+    assert len(parts) == 2
+    assert sev.read_clean_events(spark, table).count() == 12
+
+
+@pytest.mark.parametrize("stop_at", [1, 3, 6, 7])
+def test_merge_stopped_anywhere_keeps_the_waiting_late_events(spark, monkeypatch, stop_at):
+    """Stopped before a mark is written: after a batch, or after the late events."""
+    work = tempfile.mkdtemp(prefix="merge-")
+    table, quarantine, mark = (os.path.join(work, n) for n in ("t", "q", "mark"))
+    written = []
+
+    def stopping(*args):
+        written.append(args)
+        if len(written) == stop_at:
+            raise InterruptedError
+        write_text(*args)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "write_text", stopping)
+        with pytest.raises(InterruptedError):
+            sev.merge_late_events(spark, _late_log(spark), table, quarantine, mark)
+    sev.merge_late_events(spark, _late_log(spark), table, quarantine, mark, batch_days=2)
+    got, want = sev.read_clean_events(spark, table), sev.clean_events(_late_log(spark))[0]
+    assert got.count() == 12 and got.exceptAll(want).count() == 0
+
+
 def test_backfill_equals_daily_forecast_per_run_date(spark, sf001):
     start = dt.date(2024, 1, 20)
     back = pbf.forecast_backfill(spark, sf001, start, dt.date(2024, 1, 22))
