@@ -37,22 +37,29 @@ def _total(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def player_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def player_sessions(events: DataFrame, gap_minutes: int = 30, tasks: int | None = None) -> DataFrame:
     """One row per account and play session; more than ``gap_minutes`` without an event end a session.
 
     Events in the same slot of ``gap_minutes`` always share a session, so they are summed per slot first,
     before any shuffle.  The busiest account then has at most one row per slot of the calendar, and only
     these rows are put in order.  Successful withdrawals don't count, as no player triggers them.
+
+    ``tasks`` deals events and slots over so many tasks, for logs whose share of a task would be too large
+    with the session's number of shuffle partitions.  Events are then summed after they are dealt out by
+    account and slot, which spreads a busy account as well.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     slot = whole_units(elapsed_micros(F.lit(_EPOCH).cast("timestamp_ntz"), "event_time"), gap)
-    slots = events.where(~_named("withdraw_success")).groupBy("account_id", slot.alias("slot")).agg(
+    dealt = lambda rows, *keys: rows.repartition(tasks, *keys) if tasks else rows
+    played = events.where(~_named("withdraw_success")).select(
+        "account_id", slot.alias("slot"), "event_time", "event_name", "game_id", "is_true", "net_amount", "revenue")
+    slots = dealt(played, "account_id", "slot").groupBy("account_id", "slot").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("events"),
         F.collect_set(F.when(_named("game_start"), F.col("game_id"))).alias("games"),
         _total(paid_amount()).alias("paid"), _total(ad_revenue()).alias("ad_revenue"))
     in_order = Window.partitionBy("account_id").orderBy("slot")
     opens = F.coalesce(elapsed_micros(F.lag("last").over(in_order), F.col("first")) > gap, F.lit(True))
-    numbered = slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_order))
+    numbered = dealt(slots, "account_id").withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_order))
     return numbered.groupBy("account_id", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"),
         F.size(F.array_distinct(F.flatten(F.collect_list("games")))).cast("long").alias("games"),

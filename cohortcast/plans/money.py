@@ -11,6 +11,7 @@ from .. import config
 from ..operators import horizons as hz
 from ..operators import money as mo
 from ..session import scratch_path
+from ..sources.events import tasks_for
 from .cohorts import media_cost
 from .events import INGEST_GAME_EVENTS_SQL, ingest_game_events
 from .features import _AMOUNT, _BASE_CTES, NET_REVENUE_HORIZONS_SQL, events, main_accounts
@@ -22,7 +23,7 @@ COMPLETE_AFTER = 29
 
 def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play sessions of every account, with length, games, payments and ad revenue."""
-    return mo.player_sessions(ingest_game_events(spark, data_dir))
+    return mo.player_sessions(ingest_game_events(spark, data_dir), tasks=tasks_for(events(spark, data_dir)))
 
 
 def network_cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,20 @@ def split_valid(raw: DataFrame):
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def tasks_for(log: DataFrame) -> int | None:
+    """Four shuffle tasks for each part of ``log`` that is read; None where the session's own number is as high."""
+    tasks = 4 * log.rdd.getNumPartitions()
+    return tasks if tasks > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _dealt_by_uuid(rows: DataFrame) -> DataFrame:
     """``rows`` with those of one event_uuid in one task, over more tasks the larger the log is.
 
     A min over a struct sorts its rows in memory.  Dealt out beforehand, they are sorted once, and a task
     has at most about a quarter of what a task reads from files.
     """
-    tasks = 4 * rows.rdd.getNumPartitions()
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartition(tasks, "event_uuid")
-    return rows.repartition("event_uuid")
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, "event_uuid") if tasks else rows.repartition("event_uuid")
 
 
 def earliest_copy(valid: DataFrame, last: str = COLUMNS[-1]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Sessions, cash per network, value snapshots and country mix: against plain SQL, and by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators import money as mo
 from cohortcast.plans import money as pm
-from cohortcast.sources.events import clean_events
+from cohortcast.sources.events import clean_events, tasks_for
 from cohortcast.sources.schemas import GAME_EVENTS
 
 from .compare import assert_matches_sql
@@ -42,6 +43,17 @@ def test_sessions_of_larger_logs_come_from_more_tasks(spark):
     assert [r.events for r in sessions.collect()] == [40]
 
 
+def test_sessions_of_larger_logs_are_put_in_order_by_more_tasks(spark):
+    rows = [(str(k), f"a{k % 4}", "game_start", NOON, NOON.date(), NOON) + (None,) * (len(GAME_EVENTS.fields) - 6) for k in range(40)]
+    log = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), GAME_EVENTS)
+    assert tasks_for(log) == 80 and tasks_for(log.coalesce(1)) is None
+    sessions = mo.player_sessions(clean_events(log)[0], tasks=tasks_for(log))
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    for keys in (r"account_id#\d+, slot#\d+L?", r"account_id#\d+"):
+        assert re.search(rf"hashpartitioning\({keys}, 80\)", plan)
+    assert sorted((r.account_id, r.events) for r in sessions.collect()) == [(f"a{k}", 10) for k in range(4)]
+
+
 def test_exactly_thirty_minutes_stay_in_the_session(spark):
     after = [0, 30, 60, 90.001]
     events = made_up_events(spark, [{"event_uuid": str(k), "account_id": "a", "event_name": "game_start", "game_id": f"g{k % 2}",
