@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from ..session import stored
 from .huber import HuberModel, fit_huber
 from .modeling import merged_training_accounts, pair_layout
 from .reported import regression_metrics
@@ -109,31 +110,30 @@ def grid_search(spark: SparkSession, rows: DataFrame, feature_sets: dict, alphas
     members = {i: (k, [f in feature_sets[sn] for f in all_feats]) for i, (_, _, k, sn) in enumerate(configs)}
     features = F.array(*[F.col(f).cast("double") for f in all_feats])
 
-    scaled = split_scaled(rows, list(scale_features if scale_features is not None else all_feats), fold_col, folds)
-    scaled = scaled.persist()
-    try:
-        train = scaled.where(F.col(fold_col) != F.col("split")).select(
-            F.col("split").alias("model"), features.alias("x"), F.col(label).alias("y"),
-            (F.col(weight) if weight else F.lit(1.0)).alias("w"))
-        fits = fit_huber(spark, train, len(all_feats), params, min_rows=len(all_feats) + 2, members=members)
-        unfitted = HuberModel(None, None, None, None, 0, 0.0, False)
-        coef_rows = [(i, k, float(a), float(e), sn, f.intercept, f.coefficients, f.objective, f.converged, int(f.rows))
-                     for i, (a, e, k, sn) in enumerate(configs) for f in [fits.get(i, unfitted)]]
-        coefs = spark.createDataFrame(coef_rows, "model int, split int, alpha double, epsilon double, "
-                                                 "feature_set string, intercept double, "
-                                                 "coefficients array<double>, objective double, "
-                                                 "converged boolean, n_train long")
-        test = scaled.where(F.col(fold_col) == F.col("split")).select("split", features.alias("x"), F.col(label).alias("y"))
-        scored = test.join(F.broadcast(coefs.where("intercept is not null")), "split").withColumn(
-            "pred", F.aggregate(F.zip_with("x", "coefficients", lambda a, b: a * b), F.col("intercept"),
-                                lambda acc, v: acc + v))
-        metrics = regression_metrics(scored, keys=("model",), label="y", pred="pred")
-        out = (coefs.drop("coefficients", "intercept").join(metrics, "model", "left")
-               .withColumnRenamed("split", "fold").withColumnRenamed("n", "n_test"))
-        return out.select("alpha", "epsilon", "feature_set", F.col("fold").cast("int"), "n_train",
-                          F.col("n_test").cast("long"), "mae", "r2", "rel_mae", "objective", "converged")
-    finally:
-        scaled.unpersist()
+    used = [fold_col, label, *([weight] if weight else []), *(["split"] if "split" in rows.columns else []), *all_feats]
+    scaled = split_scaled(rows.select(*dict.fromkeys(used)), list(scale_features if scale_features is not None else all_feats), fold_col, folds)
+    # The metrics are worked out when they are read; kept in files, the rows are there without being made again.
+    scaled = stored(scaled, "scaled-rows")
+    train = scaled.where(F.col(fold_col) != F.col("split")).select(
+        F.col("split").alias("model"), features.alias("x"), F.col(label).alias("y"),
+        (F.col(weight) if weight else F.lit(1.0)).alias("w"))
+    fits = fit_huber(spark, train, len(all_feats), params, min_rows=len(all_feats) + 2, members=members)
+    unfitted = HuberModel(None, None, None, None, 0, 0.0, False)
+    coef_rows = [(i, k, float(a), float(e), sn, f.intercept, f.coefficients, f.objective, f.converged, int(f.rows))
+                 for i, (a, e, k, sn) in enumerate(configs) for f in [fits.get(i, unfitted)]]
+    coefs = spark.createDataFrame(coef_rows, "model int, split int, alpha double, epsilon double, "
+                                             "feature_set string, intercept double, "
+                                             "coefficients array<double>, objective double, "
+                                             "converged boolean, n_train long")
+    test = scaled.where(F.col(fold_col) == F.col("split")).select("split", features.alias("x"), F.col(label).alias("y"))
+    scored = test.join(F.broadcast(coefs.where("intercept is not null")), "split").withColumn(
+        "pred", F.aggregate(F.zip_with("x", "coefficients", lambda a, b: a * b), F.col("intercept"),
+                            lambda acc, v: acc + v))
+    metrics = regression_metrics(scored, keys=("model",), label="y", pred="pred")
+    out = (coefs.drop("coefficients", "intercept").join(metrics, "model", "left")
+           .withColumnRenamed("split", "fold").withColumnRenamed("n", "n_test"))
+    return out.select("alpha", "epsilon", "feature_set", F.col("fold").cast("int"), "n_train",
+                      F.col("n_test").cast("long"), "mae", "r2", "rel_mae", "objective", "converged")
 
 
 def leaderboard(results: DataFrame, metric: str = "rel_mae", descending: bool = True) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast import config
+from cohortcast.operators import horizons as hz
 from cohortcast.operators import huber as hb
 from cohortcast.operators import modeling as md
+from cohortcast.operators import training as tr
 from cohortcast.operators.reported import regression_metrics
 from cohortcast.plans import modeling as pm
 from cohortcast.session import stored
@@ -150,7 +152,6 @@ def test_standardized_training_rows_have_zero_mean(spark, sf001):
 
 
 def test_grid_search_rows_and_ranking(spark):
-    from cohortcast.operators import training as tr
     rng = np.random.default_rng(11)
     n = 240
     x = rng.normal(size=(n, 3))
@@ -171,6 +172,26 @@ def test_grid_search_rows_and_ranking(spark):
     assert all(r["fold"] == 3 for r in top if r["scope"] == "latest_fold")
 
 
+def test_grid_metrics_do_not_make_the_rows_again(spark):
+    """The metrics are worked out when they are read, from rows that the search has kept."""
+    made = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        made.add(1)
+        return i % 3 + 1, float(i % 7), float(i % 7 + i % 2)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(row), "fold int, a double, y double")
+    found = tr.grid_search(spark, rows, {"one": ["a"]}, [0.1], [1.5], "y")
+    before = made.value
+    assert all(r.n_test == 20 and r.mae is not None for r in found.collect()) and made.value == before > 0
+
+
+def test_wide_features_are_built_in_few_calls(spark, monkeypatch):
+    """Each call that builds a column costs milliseconds, so a feature must not take several."""
+    calls, col = [], F.col
+    monkeypatch.setattr(F, "col", lambda name: calls.append(name) or col(name))
+    assert len(hz.measures(hz.ALL_FAMILIES)) > 100 and len(calls) < 10
+
+
 def test_cohort_predicted_vs_actual(spark, sf001):
     rows = pm.cohort_predicted_vs_actual(spark, sf001).collect()
     assert rows
