@@ -19,6 +19,10 @@ from .modeling import merged_training_accounts, pair_layout
 from .reported import regression_metrics
 
 
+#: Rows that are worth a task of their own in each of the many short jobs that grow trees.
+TREE_ROWS_PER_TASK = 20_000
+
+
 def _model_id_expr(keys: list, cols) -> F.Column:
     """Integer model id from the key columns, via a literal map (one entry per model)."""
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
@@ -173,9 +177,10 @@ def tree_propensity(train: DataFrame, score: DataFrame, features, label_expr: F.
     from pyspark.ml.functions import vector_to_array
 
     lab = train.select(*features, label_expr.cast("double").alias("_label"))
-    classes = lab.agg(F.countDistinct("_label"), F.avg("_label")).first()
+    classes = lab.agg(F.countDistinct("_label"), F.avg("_label"), F.count(F.lit(1))).first()
     if classes[0] < 2:
         return score.withColumn(out_col, F.lit(float(classes[1] or 0.0)))
+    lab = lab.coalesce(-(-classes[2] // TREE_ROWS_PER_TASK))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     if kind == "gbt":
         clf = GBTClassifier(featuresCol="_features", labelCol="_label", seed=seed,

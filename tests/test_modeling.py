@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,22 @@ def test_wide_features_are_built_in_few_calls(spark, monkeypatch):
     assert len(hz.measures(hz.ALL_FAMILIES)) > 100 and len(calls) < 10
 
 
+def test_splits_of_the_account_grid_are_prepared_side_by_side(spark, monkeypatch):
+    """Three splits wait for each other here, which works only when they run at the same time."""
+    columns = [f"{c}{k}" for c in ("p", "w", "ad", "net") for k in (*range(1, 29), 100)] + ["ph6", "cp1", "cp7"]
+    accounts = spark.range(90).selectExpr("string(id) as account_id", "date_sub(date'2024-02-04', 60 + int(id % 40)) as cohort_date",
+                                          *[f"double(id) as {c}" for c in columns])
+    together = threading.Barrier(3, timeout=60)
+
+    def propensities(_, folded, train_filter):
+        together.wait()
+        return folded.where(train_filter).withColumns({"payer_propensity": F.lit(0.5), "outlier_propensity": F.lit(0.1)})
+    monkeypatch.setattr(pm, "_propensities", propensities)
+    rows, sets = pm._user_grid_rows(spark, None, config.AS_OF, features=accounts)
+    assert {f for names in sets.values() for f in names} <= set(rows.columns) and "p100" not in rows.columns
+    assert rows.count() == 180 and rows.where("fold = split").count() == 0
+
+
 def test_cohort_predicted_vs_actual(spark, sf001):
     rows = pm.cohort_predicted_vs_actual(spark, sf001).collect()
     assert rows
